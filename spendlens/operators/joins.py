@@ -1,0 +1,19 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension side may have to be shipped to every executor.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The bound is proven by counting at most ``max_rows + 1`` rows, so the check itself stays
+    cheap even when the side turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
