@@ -185,3 +185,11 @@ def dashboard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select(AGENCY, SOURCE_YEAR, "agency_rollup", "year_rollup", TOTAL, "row_count")
     )
+
+
+def sql_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the master, panel and KPI views, then answer the yearly KPI question in SQL."""
+    from ..plans.views import YEARLY_KPI_SQL, register_kpi_views
+
+    register_kpi_views(spark, master(spark, data_dir))
+    return spark.sql(YEARLY_KPI_SQL)

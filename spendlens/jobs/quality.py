@@ -93,3 +93,37 @@ def late_reported_transactions(spark: SparkSession, data_dir: str, start_month:
     ).select(
         SOURCE_YEAR, "action_fy", (F.col(SOURCE_YEAR) - F.col("action_fy")).cast("int").alias("lag_years"), "rows", TOTAL
     )
+
+
+def cross_file_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction keys held by two or more master rows, with their file, year and amount spread.
+
+    Pre-aggregated to (key, file, year, amount) first, so repeated rows of one key collapse
+    map-side before the distinct counts.
+    """
+    rows = master(spark, data_dir).where(F.col("contract_transaction_unique_key").isNotNull())
+    cells = rows.groupBy("contract_transaction_unique_key", SOURCE_FILE, SOURCE_YEAR, AMOUNT).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("record_id").alias("__first")
+    )
+    keys = cells.groupBy("contract_transaction_unique_key").agg(
+        F.sum("__n").cast("bigint").alias("rows"),
+        F.count_distinct(SOURCE_FILE).alias("files"),
+        F.count_distinct(SOURCE_YEAR).alias("years"),
+        (F.count_distinct(AMOUNT) + F.max(F.col(AMOUNT).isNull().cast("int"))).cast("bigint").alias("amount_variants"),
+        F.min("__first").alias("first_record_id"),
+    )
+    return keys.where(F.col("rows") >= 2)
+
+
+def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, extremes, exact quartiles, mean and spread of amounts per source fiscal year."""
+    from ..operators.distribution import distribution
+
+    return distribution(master(spark, data_dir), [SOURCE_YEAR], AMOUNT)
+
+
+def amount_quantiles_approx(spark: SparkSession, data_dir: str, probs=(0.01, 0.25, 0.5, 0.75, 0.99)) -> DataFrame:
+    """Approximate percentiles of amounts per source fiscal year, for inputs too large to rank."""
+    from ..operators.distribution import approx_quantiles
+
+    return approx_quantiles(master(spark, data_dir), [SOURCE_YEAR], AMOUNT, probs)

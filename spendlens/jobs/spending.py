@@ -46,3 +46,25 @@ def top_recipients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 def obligations_by_sub_agency_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net obligations and rows per agency, sub-agency and source fiscal year (nulls are values)."""
     return sum_by(master(spark, data_dir), [AGENCY, SUB_AGENCY, SOURCE_YEAR])
+
+
+def obligations_by_award(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net obligations, transaction rows, action-date range and agency count per award.
+
+    Two aggregation levels: (award, agency) first, then award. Both combine map-side, so an
+    award holding a large share of all rows reaches its reducer as one partial row per task.
+    """
+    rows = master(spark, data_dir)
+    per_agency = rows.groupBy("contract_award_unique_key", AGENCY).agg(
+        F.sum("federal_action_obligation").alias("__sum"),
+        F.count(F.lit(1)).alias("__rows"),
+        F.min("action_date").alias("__first"),
+        F.max("action_date").alias("__last"),
+    )
+    return per_agency.groupBy("contract_award_unique_key").agg(
+        F.coalesce(F.sum("__sum"), F.lit(0)).cast("decimal(30,2)").alias(TOTAL),
+        F.sum("__rows").cast("bigint").alias("transaction_rows"),
+        F.min("__first").alias("first_action_date"),
+        F.max("__last").alias("last_action_date"),
+        F.count(AGENCY).alias("agency_count"),
+    )
