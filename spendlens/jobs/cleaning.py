@@ -9,9 +9,8 @@ from ..functions.text import NA_TOKENS, trim_and_nullify
 from ..operators.clean import nullify_na_tokens as _nullify_na
 from ..operators.clean import nullify_sentinels as _nullify_sentinels
 from ..operators.clean import parse_kept_value, string_columns, trim_columns
-from ..operators.dedup import dropped_by_keep_first, keep_first, keep_first_full_row
-from ..operators.ordinal import row_ordinal
-from ..plans.cleaning import cleaned_rows, clean_values, dedup_scope, tag_source_year
+from ..operators.dedup import dropped_by_keep_first, keep_first_full_row
+from ..plans.cleaning import clean_contracts_chunked, clean_values, cleaned_rows, dedup_scope
 from ..schema import (
     DATE_COLUMNS,
     FULL_COLUMNS,
@@ -95,27 +94,8 @@ def dedup_global_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_chunk(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Keys deduplicated only within consecutive blocks of ``chunk_size`` raw rows of each file.
-
-    Row positions within a file come from the distributed ordinal (no file is numbered inside
-    one task); the block is floor(position / chunk_size) and dedup keeps the first row per
-    (file, block, key).
-    """
-    raw = read_harmonized(spark, data_dir)
-    positions = row_ordinal(raw, [SOURCE_FILE], [RECORD_ID], name="__pos").select(
-        F.col(SOURCE_FILE).alias("__file"),
-        F.col(RECORD_ID).alias("__rid"),
-        F.floor(F.col("__pos") / F.lit(chunk_size)).alias("__chunk"),
-    )
-    cond = [F.col(RECORD_ID) == F.col("__rid"), F.col(SOURCE_FILE).eqNullSafe(F.col("__file"))]
-    chunked = raw.join(positions, on=cond, how="inner")
-    typed = tag_source_year(
-        chunked.select(
-            RECORD_ID, SOURCE_FILE, "__chunk", *[parse_kept_value(c, F.col(c)).alias(c) for c in KEPT_COLUMNS]
-        ),
-        read_folders(spark, data_dir),
-    )
-    return keep_first(typed, [SOURCE_FILE, "__chunk", KEY], [RECORD_ID]).select(*FULL_COLUMNS)
+    """Keys deduplicated only within consecutive blocks of ``chunk_size`` raw rows of each file."""
+    return clean_contracts_chunked(read_harmonized(spark, data_dir), read_folders(spark, data_dir), chunk_size)
 
 
 def dedup_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.fiscal import growth_pct
 from ..schema import AGENCY, SOURCE_YEAR
 from .aggregates import TOTAL, rank_order, sum_by
 
-ZERO = F.lit(0).cast("decimal(30,2)")
-ALL = Window.partitionBy()
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(30,2)")
+
+
+def _all():
+    """Window over every row; used only on aggregated (agency x year) tables."""
+    return Window.partitionBy()
 
 
 def agency_year_frame(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YEAR) -> DataFrame:
@@ -30,7 +37,7 @@ def agency_year_frame(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YE
     """
     agg = sum_by(df, [agency, year])
     span = agg.select(
-        F.col(agency), F.min(year).over(ALL).alias("first_year"), F.max(year).over(ALL).alias("last_year")
+        F.col(agency), F.min(year).over(_all()).alias("first_year"), F.max(year).over(_all()).alias("last_year")
     ).distinct()
     grid = span.select(
         F.col(agency), "first_year", "last_year",
@@ -41,7 +48,7 @@ def agency_year_frame(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YE
     filled = g.join(a, on=cond, how="left").select(
         F.col(f"g.{agency}").alias(agency),
         F.col(f"g.{year}").alias(year),
-        F.coalesce(F.col(f"a.{TOTAL}"), ZERO).alias(TOTAL),
+        F.coalesce(F.col(f"a.{TOTAL}"), _zero()).alias(TOTAL),
         F.coalesce(F.col("a.row_count"), F.lit(0).cast("bigint")).alias("row_count"),
         F.col("a.row_count").isNotNull().alias("present"),
         F.col("g.first_year"),
@@ -175,7 +182,7 @@ def concentration(share_rows: DataFrame, ns: Sequence[int] = (1, 4, 10), group:
     Built from rank-filtered sums of the already ranked share rows, so no pairs are formed.
     """
     aggs = [
-        F.coalesce(F.sum(F.when(F.col("rank") <= n, F.col(TOTAL))), ZERO).alias(f"__cr{n}") for n in ns
+        F.coalesce(F.sum(F.when(F.col("rank") <= n, F.col(TOTAL))), _zero()).alias(f"__cr{n}") for n in ns
     ]
     aggs.append(F.first("grand_total").alias("__grand"))
     per = share_rows.groupBy(*group).agg(*aggs)
@@ -188,9 +195,9 @@ def concentration(share_rows: DataFrame, ns: Sequence[int] = (1, 4, 10), group:
     return out.select(*group, F.col("__s.n").alias("n"), cr.alias("cr_pct"))
 
 
-def quantile_cut(col: str, q: float) -> DataFrame:
+def quantile_cut(col: str, q: float) -> Column:
     """Exact q-quantile (linear interpolation) of ``col`` over all rows, as a window column."""
-    return F.percentile(F.col(col), F.lit(q)).over(ALL)
+    return F.percentile(F.col(col), F.lit(q)).over(_all())
 
 
 def high_spend_high_growth(period: DataFrame, q: float = 0.5, agency: str = AGENCY) -> DataFrame:

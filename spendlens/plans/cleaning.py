@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.clean import parse_kept_value
 from ..operators.dedup import keep_first
 from ..operators.joins import broadcast_if_small
+from ..operators.ordinal import row_ordinal
 from ..schema import FULL_COLUMNS, KEPT_COLUMNS, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..sources.extracts import read_folders, read_harmonized
 
@@ -68,6 +69,30 @@ def clean_contracts(harmonized: DataFrame, folders: DataFrame, scope: str = "fil
     return dedup_scope(cleaned_rows(harmonized, folders), scope)
 
 
+def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_size: int) -> DataFrame:
+    """Clean rows deduplicated only within consecutive blocks of ``chunk_size`` raw rows per file.
+
+    A row's block is floor(position / chunk_size), its position counting every raw row of its
+    file by record_id. Positions come from the distributed ordinal (no file is numbered inside
+    one task) and are joined back on (record_id, source_file); dedup then keeps the first row
+    per (file, block, key). Files of at most ``chunk_size`` rows give the per-file result.
+    """
+    positions = row_ordinal(harmonized, [SOURCE_FILE], [RECORD_ID], name="__pos").select(
+        F.col(SOURCE_FILE).alias("__file"),
+        F.col(RECORD_ID).alias("__rid"),
+        F.floor(F.col("__pos") / F.lit(chunk_size)).alias("__chunk"),
+    )
+    cond = [F.col(RECORD_ID) == F.col("__rid"), F.col(SOURCE_FILE).eqNullSafe(F.col("__file"))]
+    chunked = harmonized.join(positions, on=cond, how="inner")
+    typed = tag_source_year(
+        chunked.select(
+            RECORD_ID, SOURCE_FILE, "__chunk", *[parse_kept_value(c, F.col(c)).alias(c) for c in KEPT_COLUMNS]
+        ),
+        folders,
+    )
+    return keep_first(typed, [SOURCE_FILE, "__chunk", KEY], [RECORD_ID]).select(*FULL_COLUMNS)
+
+
 def cleaned_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned rows of both extracts of ``data_dir``, before deduplication."""
     return cleaned_rows(read_harmonized(spark, data_dir), read_folders(spark, data_dir))
