@@ -1,8 +1,9 @@
 """Strict, exception-free parsers for money, whole numbers, dates and timestamps.
 
 Every parser returns null for text it does not accept instead of failing, whatever the
-session's ANSI setting is: validation is done with regular expressions and ``try_``
-functions only.
+session's ANSI setting is: the layout is validated with one regular expression, parts are
+taken by position, and only ``try_`` casts and constructors are used. Each function takes a
+column name and returns one Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -10,100 +11,82 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..schema import MONEY_TYPE
+from .text import quote_name, sql_string
 
 # Plain decimal number: optional sign, digits, optional point and fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # Calendar date as yyyy-MM-dd, optionally followed by one space and HH:mm:ss.
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # Calendar date as M/d/yyyy with one- or two-digit month and day.
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # Instant as yyyy-MM-dd HH:mm:ss, up to six fraction digits, optional +hh or +hh:mm offset.
-TIMESTAMP_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?"
-    r"(([+-])([0-9]{2})(:([0-9]{2}))?)?$"
-)
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}(:[0-9]{2})?)?$"
+FRACTION_PATTERN = r"^(\.[0-9]{1,6})"
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def money_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE {sql_string(NUMBER_PATTERN)} THEN try_cast({c} AS DECIMAL(20,2)) END"
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
+def integer_sql(c: str) -> str:
+    exact = f"try_cast({c} AS DECIMAL(38,18))"
+    return (
+        f"CASE WHEN {c} RLIKE {sql_string(NUMBER_PATTERN)} AND {exact} = floor({exact}) "
+        f"AND try_cast({c} AS DOUBLE) = CAST({exact} AS DOUBLE) THEN try_cast({exact} AS INT) END"
+    )
 
 
-def parse_money(c: str | Column) -> Column:
-    """Decimal(20,2) rounded half away from zero; bad syntax or |value| >= 1e18 gives null."""
-    c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(MONEY_TYPE))
+def _part(c: str, start: int, length: int, to: str = "INT") -> str:
+    return f"try_cast(substring({c}, {start}, {length}) AS {to})"
 
 
-def parse_integer(c: str | Column) -> Column:
-    """Int when the number is integral ('2021.0' -> 2021); '2.5', text or overflow give null."""
-    c = _col(c)
-    exact = c.try_cast("decimal(38,18)")
-    integral = (exact == F.floor(exact)) & (c.try_cast("double") == exact.cast("double"))
-    return F.when(c.rlike(NUMBER_PATTERN) & integral, exact.try_cast("int"))
-
-
-def _ntz_date(year: Column, month: Column, day: Column, hour=None, minute=None, second=None) -> Column:
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        year.cast("int"),
-        month.cast("int"),
-        day.cast("int"),
-        (hour if hour is not None else zero).cast("int"),
-        (minute if minute is not None else zero).cast("int"),
-        (second if second is not None else zero).cast("decimal(8,6)"),
+def date_sql(c: str) -> str:
+    has_time = f"length({c}) = 19"
+    iso = (
+        f"CAST(try_make_timestamp_ntz({_part(c, 1, 4)}, {_part(c, 6, 2)}, {_part(c, 9, 2)}, "
+        f"CASE WHEN {has_time} THEN {_part(c, 12, 2)} ELSE 0 END, "
+        f"CASE WHEN {has_time} THEN {_part(c, 15, 2)} ELSE 0 END, "
+        f"CASE WHEN {has_time} THEN {_part(c, 18, 2, 'DECIMAL(8,6)')} ELSE 0 END) AS DATE)"
     )
-    return ts.cast("date")
-
-
-def _time_part(c: Column, idx: int) -> Column:
-    """Hour, minute or second of an ISO date's optional time; 0 when the time is absent."""
-    has_time = _group(c, ISO_DATE_PATTERN, 4) != ""
-    return F.when(has_time, _group(c, ISO_DATE_PATTERN, idx)).otherwise(F.lit("0"))
+    us = (
+        f"CAST(try_make_timestamp_ntz(try_cast(split_part({c}, '/', 3) AS INT), "
+        f"try_cast(split_part({c}, '/', 1) AS INT), try_cast(split_part({c}, '/', 2) AS INT), 0, 0, 0) AS DATE)"
+    )
+    iso_ok = f"{c} RLIKE {sql_string(ISO_DATE_PATTERN)} AND (NOT {has_time} OR substring({c}, 18, 2) < '60')"
+    return f"CASE WHEN {iso_ok} THEN {iso} WHEN {c} RLIKE {sql_string(US_DATE_PATTERN)} THEN {us} END"
 
 
-def parse_date(c: str | Column) -> Column:
-    """Date from yyyy-MM-dd[ HH:mm:ss] or M/d/yyyy; impossible calendar dates give null."""
-    c = _col(c)
-    iso = _ntz_date(
-        _group(c, ISO_DATE_PATTERN, 1),
-        _group(c, ISO_DATE_PATTERN, 2),
-        _group(c, ISO_DATE_PATTERN, 3),
-        _time_part(c, 5),
-        _time_part(c, 6),
-        _time_part(c, 7),
+def timestamp_sql(c: str) -> str:
+    tail = f"substring({c}, 20, 20)"
+    fraction = f"regexp_extract({tail}, {sql_string(FRACTION_PATTERN)}, 1)"
+    offset = f"substring({tail}, length({fraction}) + 1, 10)"
+    zone = (
+        f"CASE WHEN {offset} <> '' THEN concat(substring({offset}, 1, 3), ':', "
+        f"CASE WHEN length({offset}) = 6 THEN substring({offset}, 5, 2) ELSE '00' END) ELSE 'UTC' END"
     )
-    us = _ntz_date(
-        _group(c, US_DATE_PATTERN, 3),
-        _group(c, US_DATE_PATTERN, 1),
-        _group(c, US_DATE_PATTERN, 2),
-    )
-    seconds_ok = F.coalesce(_group(c, ISO_DATE_PATTERN, 7), F.lit("")) < "60"
-    return (
-        F.when(c.rlike(ISO_DATE_PATTERN) & seconds_ok, iso)
-        .when(c.rlike(US_DATE_PATTERN), us)
+    seconds = f"try_cast(concat(substring({c}, 18, 2), {fraction}) AS DECIMAL(8,6))"
+    ts = (
+        f"try_make_timestamp({_part(c, 1, 4)}, {_part(c, 6, 2)}, {_part(c, 9, 2)}, "
+        f"{_part(c, 12, 2)}, {_part(c, 15, 2)}, {seconds}, {zone})"
     )
+    return f"CASE WHEN {c} RLIKE {sql_string(TIMESTAMP_PATTERN)} AND substring({c}, 18, 2) < '60' THEN {ts} END"
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_money(name: str) -> Column:
+    """Decimal(20,2) rounded half away from zero; bad syntax or |value| >= 1e18 gives null."""
+    return F.expr(money_sql(quote_name(name)))
+
+
+def parse_integer(name: str) -> Column:
+    """Int when the number is integral ('2021.0' -> 2021); '2.5', text or overflow give null."""
+    return F.expr(integer_sql(quote_name(name)))
+
+
+def parse_date(name: str) -> Column:
+    """Date from yyyy-MM-dd[ HH:mm:ss] or M/d/yyyy; impossible calendar dates or times give null."""
+    return F.expr(date_sql(quote_name(name)))
+
+
+def parse_timestamp(name: str) -> Column:
     """UTC instant from yyyy-MM-dd HH:mm:ss[.ffffff][+hh[:mm]]; no offset means UTC."""
-    c = _col(c)
-    p = TIMESTAMP_PATTERN
-
-    def g(i: int) -> Column:
-        return _group(c, p, i)
-
-    seconds = F.concat(g(6), g(7)).cast("decimal(8,6)")
-    zone = F.when(
-        g(8) != "",
-        F.concat(g(9), g(10), F.lit(":"), F.when(g(12) != "", g(12)).otherwise(F.lit("00"))),
-    ).otherwise(F.lit("UTC"))
-    ts = F.try_make_timestamp(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"),
-        g(4).cast("int"), g(5).cast("int"), seconds, zone,
-    )
-    return F.when(c.rlike(p) & (g(6) < "60"), ts)
+    return F.expr(timestamp_sql(quote_name(name)))

@@ -10,7 +10,7 @@ from ..operators.clean import nullify_na_tokens as _nullify_na
 from ..operators.clean import nullify_sentinels as _nullify_sentinels
 from ..operators.clean import parse_kept_value, string_columns, trim_columns
 from ..operators.dedup import dropped_by_keep_first, keep_first_full_row
-from ..plans.cleaning import clean_contracts_chunked, clean_values, cleaned_rows, dedup_scope
+from ..plans.cleaning import clean_contracts, clean_contracts_chunked, clean_values, cleaned_rows
 from ..schema import (
     DATE_COLUMNS,
     FULL_COLUMNS,
@@ -54,14 +54,14 @@ def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money columns as decimal cents and count columns as integers; unparseable values null."""
     raw = read_raw_table(spark, data_dir, STANDARD_EXTRACT)
     cols = MONEY_COLUMNS + INTEGER_COLUMNS
-    return raw.select(RECORD_ID, *[parse_kept_value(c, F.col(c)).alias(c) for c in cols])
+    return raw.select(RECORD_ID, *[parse_kept_value(c).alias(c) for c in cols])
 
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business dates and the last-modified instant parsed strictly; invalid values null."""
     raw = read_raw_table(spark, data_dir, STANDARD_EXTRACT)
     cols = DATE_COLUMNS + TIMESTAMP_COLUMNS
-    return raw.select(RECORD_ID, *[parse_kept_value(c, F.col(c)).alias(c) for c in cols])
+    return raw.select(RECORD_ID, *[parse_kept_value(c).alias(c) for c in cols])
 
 
 def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_harmonized(spark, data_dir)
     cells = []
     for c in PARSED_COLUMNS:
-        kept = trim_and_nullify(F.col(c), NA_TOKENS)
-        rejected = kept.isNotNull() & parse_kept_value(c, F.col(c)).isNull()
+        kept = trim_and_nullify(c, NA_TOKENS)
+        rejected = kept.isNotNull() & parse_kept_value(c).isNull()
         cells.append(F.when(rejected, F.struct(F.lit(c).alias("column_name"), kept.alias("raw_value"))))
     exploded = raw.select(
         RECORD_ID, F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("__cell")
@@ -90,7 +90,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_global_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """First row (smallest record_id) of each transaction key across all files and years."""
-    return dedup_scope(_cleaned(spark, data_dir), "global")
+    return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), "global")
 
 
 def dedup_by_chunk(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:

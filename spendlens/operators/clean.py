@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_date, parse_integer, parse_money, parse_timestamp
-from ..functions.text import NA_TOKENS, TEXT_SENTINELS, trim_and_nullify, trim_unicode
+from ..functions.parse import date_sql, integer_sql, money_sql, timestamp_sql
+from ..functions.text import (
+    NA_TOKENS,
+    TEXT_SENTINELS,
+    null_if_token,
+    null_if_token_sql,
+    quote_name,
+    trim_and_nullify,
+    trim_sql,
+    trim_unicode,
+)
 from ..schema import DATE_COLUMNS, INTEGER_COLUMNS, MONEY_COLUMNS, TIMESTAMP_COLUMNS
 
 
@@ -34,21 +43,43 @@ def nullify_na_tokens(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: trim_and_nullify(c, NA_TOKENS) for c in present})
 
 
-def parse_kept_value(name: str, raw):
-    """Cleaned value of a kept column from its raw text: trimmed, NA-nulled, then typed."""
-    v = trim_and_nullify(raw)
+def parse_clean_text(name: str, column: str | None = None) -> Column:
+    """Typed value of kept column ``name`` from already trimmed, NA-nulled text in ``column``."""
+    c = quote_name(column or name)
     if name in MONEY_COLUMNS:
-        return parse_money(v)
+        return F.expr(money_sql(c))
     if name in INTEGER_COLUMNS:
-        return parse_integer(v)
+        return F.expr(integer_sql(c))
     if name in DATE_COLUMNS:
-        return parse_date(v)
+        return F.expr(date_sql(c))
     if name in TIMESTAMP_COLUMNS:
-        return parse_timestamp(v)
-    return v
+        return F.expr(timestamp_sql(c))
+    return F.col(column or name)
+
+
+def parse_kept_value(name: str, column: str | None = None) -> Column:
+    """Cleaned value of kept column ``name`` from raw text in ``column``: trimmed, NA-nulled, typed."""
+    v = null_if_token_sql(trim_sql(quote_name(column or name)), NA_TOKENS)
+    if name in MONEY_COLUMNS:
+        return F.expr(money_sql(f"({v})"))
+    if name in INTEGER_COLUMNS:
+        return F.expr(integer_sql(f"({v})"))
+    if name in DATE_COLUMNS:
+        return F.expr(date_sql(f"({v})"))
+    if name in TIMESTAMP_COLUMNS:
+        return F.expr(timestamp_sql(f"({v})"))
+    return F.expr(v)
 
 
 def coerce_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace each listed raw text column by its cleaned, typed value (see parse_kept_value)."""
+    """Replace each listed raw text column by its cleaned, typed value, in three projections.
+
+    Trimming, token nulling and parsing are separate projections over column references, so
+    each value is trimmed once and each parser reads a plain column; Catalyst keeps the
+    projections apart rather than copying the trim into every reference (expensive
+    expressions referenced more than once are not collapsed).
+    """
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: parse_kept_value(c, F.col(c)) for c in present})
+    trimmed = df.withColumns({c: trim_unicode(c) for c in present})
+    nulled = trimmed.withColumns({c: null_if_token(c, NA_TOKENS) for c in present})
+    return nulled.withColumns({c: parse_clean_text(c) for c in present})

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.clean import parse_kept_value
+from ..functions.text import trim_and_nullify
+from ..operators.clean import coerce_columns
 from ..operators.dedup import keep_first
-from ..operators.joins import broadcast_if_small
 from ..operators.ordinal import row_ordinal
 from ..schema import FULL_COLUMNS, KEPT_COLUMNS, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..sources.extracts import read_folders, read_harmonized
@@ -27,10 +27,14 @@ def folder_of(source_file):
 
 
 def tag_source_year(df: DataFrame, folders: DataFrame) -> DataFrame:
-    """Add ``source_fiscal_year`` from the folder table, matched on the file's folder."""
-    years = broadcast_if_small(
-        folders.select(F.col("folder_name").alias("__folder"), F.col("fiscal_year").cast("int").alias(SOURCE_YEAR))
-    )
+    """Add ``source_fiscal_year`` from the folder table, matched on the file's folder.
+
+    The folder table is a file-backed dimension (one row per fiscal-year folder), so the
+    planner's size estimate from its file statistics decides the strategy: below
+    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the transaction rows are not
+    shuffled; above it the join falls back to a sort-merge join.
+    """
+    years = folders.select(F.col("folder_name").alias("__folder"), F.col("fiscal_year").cast("int").alias(SOURCE_YEAR))
     return (
         df.withColumn("__folder", folder_of(F.col(SOURCE_FILE)))
         .join(years, on="__folder", how="left")
@@ -40,11 +44,7 @@ def tag_source_year(df: DataFrame, folders: DataFrame) -> DataFrame:
 
 def clean_values(harmonized: DataFrame) -> DataFrame:
     """Trimmed, NA-nulled and typed kept columns, with the lineage columns unchanged."""
-    return harmonized.select(
-        F.col(RECORD_ID),
-        F.col(SOURCE_FILE),
-        *[parse_kept_value(c, F.col(c)).alias(c) for c in KEPT_COLUMNS],
-    )
+    return coerce_columns(harmonized.select(RECORD_ID, SOURCE_FILE, *KEPT_COLUMNS), KEPT_COLUMNS)
 
 
 def cleaned_rows(harmonized: DataFrame, folders: DataFrame) -> DataFrame:
@@ -52,21 +52,33 @@ def cleaned_rows(harmonized: DataFrame, folders: DataFrame) -> DataFrame:
     return tag_source_year(clean_values(harmonized), folders).select(*FULL_COLUMNS)
 
 
+def _scope_keys(scope: str, key: str) -> list[str]:
+    if scope not in SCOPES:
+        raise ValueError(f"scope must be one of {SCOPES}, got {scope!r}")
+    return {"file": [SOURCE_FILE, key], "year": [SOURCE_YEAR, key], "global": [key]}[scope]
+
+
 def dedup_scope(rows: DataFrame, scope: str = "file") -> DataFrame:
     """Keep the first row (smallest record_id) per transaction key within the scope.
 
     ``file``: per source file (repeats in other files survive); ``year``: per source fiscal year;
     ``global``: over the whole input. All null keys count as one key.
     """
-    if scope not in SCOPES:
-        raise ValueError(f"scope must be one of {SCOPES}, got {scope!r}")
-    partition = {"file": [SOURCE_FILE, KEY], "year": [SOURCE_YEAR, KEY], "global": [KEY]}[scope]
-    return keep_first(rows, partition, [RECORD_ID])
+    return keep_first(rows, _scope_keys(scope, KEY), [RECORD_ID])
 
 
 def clean_contracts(harmonized: DataFrame, folders: DataFrame, scope: str = "file") -> DataFrame:
-    """Typed, tagged and deduplicated transaction rows: the clean table."""
-    return dedup_scope(cleaned_rows(harmonized, folders), scope)
+    """Typed, tagged and deduplicated transaction rows: the clean table.
+
+    Only the key is cleaned before the deduplication shuffle; every other value is trimmed and
+    parsed after it, on the surviving rows only. The shuffle is needed anyway, so the costly
+    parsing moves to the reduce side, where it runs with the shuffle's parallelism however few
+    splits the input has, and skips the rows that are dropped. The result equals cleaning
+    first: deduplication depends only on the file, year, cleaned key and record_id.
+    """
+    keyed = tag_source_year(harmonized, folders).withColumn("__key", trim_and_nullify(KEY))
+    survivors = keep_first(keyed, _scope_keys(scope, "__key"), [RECORD_ID]).drop("__key")
+    return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
 
 
 def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_size: int) -> DataFrame:
@@ -83,14 +95,10 @@ def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_siz
         F.floor(F.col("__pos") / F.lit(chunk_size)).alias("__chunk"),
     )
     cond = [F.col(RECORD_ID) == F.col("__rid"), F.col(SOURCE_FILE).eqNullSafe(F.col("__file"))]
-    chunked = harmonized.join(positions, on=cond, how="inner")
-    typed = tag_source_year(
-        chunked.select(
-            RECORD_ID, SOURCE_FILE, "__chunk", *[parse_kept_value(c, F.col(c)).alias(c) for c in KEPT_COLUMNS]
-        ),
-        folders,
-    )
-    return keep_first(typed, [SOURCE_FILE, "__chunk", KEY], [RECORD_ID]).select(*FULL_COLUMNS)
+    chunked = harmonized.join(positions, on=cond, how="inner").select(RECORD_ID, SOURCE_FILE, "__chunk", *KEPT_COLUMNS)
+    keyed = tag_source_year(chunked, folders).withColumn("__key", trim_and_nullify(KEY))
+    survivors = keep_first(keyed, [SOURCE_FILE, "__chunk", "__key"], [RECORD_ID])
+    return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
 
 
 def cleaned_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,4 +108,4 @@ def cleaned_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_from_extracts(spark: SparkSession, data_dir: str, scope: str = "file") -> DataFrame:
     """The clean table of ``data_dir``'s extracts: the rows of the full master."""
-    return dedup_scope(cleaned_from_extracts(spark, data_dir), scope)
+    return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), scope)

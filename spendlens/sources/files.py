@@ -24,7 +24,7 @@ def header_columns(files: DataFrame) -> DataFrame:
     names = data.select("file_path", F.posexplode(F.split(F.col("header_line"), ",", -1)).alias("pos", "raw_name"))
     names = names.select(
         "file_path", (F.col("pos") + 1).cast("int").alias("position"), "raw_name",
-        normalize_name(F.col("raw_name")).alias("column_name"),
+        normalize_name("raw_name").alias("column_name"),
     )
     dupes = F.count(F.lit(1)).over(Window.partitionBy("file_path", "column_name"))
     checked = F.when(
@@ -35,7 +35,8 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 
 def _folder_years(folders: DataFrame) -> DataFrame:
-    return broadcast_if_small(folders.select("folder_name", F.col("fiscal_year").cast("int").alias("fiscal_year")))
+    """Folder -> fiscal year; a file-backed dimension the planner broadcasts by its size estimate."""
+    return folders.select("folder_name", F.col("fiscal_year").cast("int").alias("fiscal_year"))
 
 
 def scan_folders(files: DataFrame, folders: DataFrame) -> DataFrame:

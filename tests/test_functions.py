@@ -10,7 +10,7 @@ from spendlens.functions.text import NA_TOKENS, TEXT_SENTINELS, normalize_name,
 
 def _one_col(spark, values, expr):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
-    return [r[0] for r in df.orderBy("i").select(expr(F.col("s"))).collect()]
+    return [r[0] for r in df.orderBy("i").select(expr("s")).collect()]
 
 
 def test_normalize_name(spark):
@@ -38,7 +38,8 @@ def test_na_tokens(spark):
 
 def test_money(spark):
     values = [" 2 ", "1e3", "1.005", "-1.005", "1,000", "$5", "1d", "inf", "1e30", "NaN", "5.", "+7.5"]
-    got = _one_col(spark, values, lambda c: parse_money(trim_unicode(c)))
+    got = [r[0] for r in spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+           .orderBy("i").select(trim_unicode("s").alias("t")).select(parse_money("t")).collect()]
     d = decimal.Decimal
     assert got == [d("2.00"), d("1000.00"), d("1.01"), d("-1.01"), None, None, None, None, None, None, d("5.00"), d("7.50")]
 
