@@ -10,7 +10,7 @@ from ..operators.clean import nullify_na_tokens as _nullify_na
 from ..operators.clean import nullify_sentinels as _nullify_sentinels
 from ..operators.clean import parse_kept_value, string_columns, trim_columns
 from ..operators.dedup import dropped_by_keep_first, keep_first_full_row
-from ..plans.cleaning import clean_contracts, clean_contracts_chunked, clean_values, cleaned_rows
+from ..plans.cleaning import clean_contracts, clean_contracts_chunked, clean_values, cleaned_rows, dropped_duplicates
 from ..schema import (
     DATE_COLUMNS,
     FULL_COLUMNS,
@@ -106,9 +106,7 @@ def dedup_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row per-file deduplication drops, with the kept row's id and a same-payload flag."""
-    rows = _cleaned(spark, data_dir)
-    dropped = dropped_by_keep_first(rows, [SOURCE_FILE, KEY], RECORD_ID, KEPT_COLUMNS)
-    return dropped.select(RECORD_ID, SOURCE_FILE, KEY, "kept_record_id", "same_payload")
+    return dropped_duplicates(read_harmonized(spark, data_dir))
 
 
 __all__ = [

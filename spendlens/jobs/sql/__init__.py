@@ -23,9 +23,16 @@ def _text(name: str) -> str:
 def query_sql(name: str) -> str:
     """Full SQL of the named query, with the cleaned-master definition prefixed when used."""
     body = _text(name)
-    if body.startswith(f"-- over: {MASTER_PREFIX}"):
-        return _text(MASTER_PREFIX).rstrip() + "\n" + body
-    return body
+    if not body.startswith(f"-- over: {MASTER_PREFIX}"):
+        return body
+    prefix = _text(MASTER_PREFIX).rstrip()
+    lines = body.splitlines()
+    code = [i for i, line in enumerate(lines) if line.strip() and not line.lstrip().startswith("--")]
+    if code and lines[code[0]].lstrip().upper().startswith("WITH "):
+        # The body's own WITH list continues the prefix's.
+        first = lines[code[0]].lstrip()[5:]
+        lines = lines[: code[0]] + [", " + first] + lines[code[0] + 1 :]
+    return prefix + "\n" + "\n".join(lines) + "\n"
 
 
 def oracle_queries() -> dict[str, str]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import trim_and_nullify
 from ..operators.clean import coerce_columns
 from ..operators.dedup import keep_first
+from ..operators.joins import broadcast_if_small
 from ..operators.ordinal import row_ordinal
 from ..schema import FULL_COLUMNS, KEPT_COLUMNS, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..sources.extracts import read_folders, read_harmonized
@@ -101,6 +102,35 @@ def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_siz
     return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
 
 
+def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
+    """Rows per-file deduplication drops, with the kept row's record_id and a same-payload flag.
+
+    Groups are found on narrow columns first: (file, cleaned key) -> rows and smallest
+    record_id, combined map-side, keeping only groups with repeats. Only rows of those groups
+    are then cleaned and compared with their group's kept row (all 38 kept columns, null equal
+    to null), so the expensive work scales with the duplicates, not with the table.
+    """
+    keyed = harmonized.withColumn("__key", trim_and_nullify(KEY))
+    groups = (
+        keyed.groupBy(F.col(SOURCE_FILE).alias("__gfile"), F.col("__key").alias("__gkey"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(RECORD_ID).alias("kept_record_id"))
+        .where(F.col("__n") > 1)
+        .drop("__n")
+    )
+    cond = [F.col(SOURCE_FILE) == F.col("__gfile"), F.col("__key").eqNullSafe(F.col("__gkey"))]
+    members = keyed.join(broadcast_if_small(groups), on=cond, how="inner").drop("__gfile", "__gkey", "__key")
+    cleaned = coerce_columns(members, KEPT_COLUMNS)
+    kept = cleaned.where(F.col(RECORD_ID) == F.col("kept_record_id")).select(
+        F.col(RECORD_ID).alias("__kid"), *[F.col(c).alias(f"__k_{c}") for c in KEPT_COLUMNS]
+    )
+    dropped = cleaned.where(F.col(RECORD_ID) != F.col("kept_record_id"))
+    joined = dropped.join(kept, F.col("kept_record_id") == F.col("__kid"), "inner")
+    same = F.lit(True)
+    for c in KEPT_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
+    return joined.select(RECORD_ID, SOURCE_FILE, KEY, "kept_record_id", same.alias("same_payload"))
+
+
 def cleaned_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned rows of both extracts of ``data_dir``, before deduplication."""
     return cleaned_rows(read_harmonized(spark, data_dir), read_folders(spark, data_dir))

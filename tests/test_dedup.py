@@ -96,3 +96,15 @@ def test_exact_quantiles_match_numpy(spark):
         for p in (0.0, 0.25, 0.5, 0.9, 1.0):
             assert abs(got[(y, p)] - float(np.quantile(vals, p))) < 1e-9
     assert not any(k[0] == 4 for k in got)
+
+
+def test_quarantine_matches_brute_force(spark, odd):
+    from spendlens.plans.cleaning import cleaned_rows, dropped_duplicates
+    from spendlens.sources.extracts import read_folders, read_harmonized
+    from spendlens.schema import KEPT_COLUMNS
+
+    raw = read_harmonized(spark, odd)
+    fast = dropped_duplicates(raw)
+    brute = dropped_by_keep_first(cleaned_rows(raw, read_folders(spark, odd)), ["source_file", KEY], "record_id", KEPT_COLUMNS)
+    cols = ["record_id", "source_file", KEY, "kept_record_id", "same_payload"]
+    assert sorted(fast.select(*cols).collect()) == sorted(brute.select(*cols).collect())
