@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group
+from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group, top_n_per_group_bucketed
 from ..plans.master import master
 from ..schema import AGENCY, RECIPIENT, SOURCE_YEAR, SUB_AGENCY
 
@@ -68,3 +68,39 @@ def obligations_by_award(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("__last").alias("last_action_date"),
         F.count(AGENCY).alias("agency_count"),
     )
+
+
+def recipient_concentration(spark: SparkSession, data_dir: str, ns=(1, 4, 10)) -> DataFrame:
+    """Per fiscal year, the percent of the year's net total held by its 1, 4 and 10 largest recipients.
+
+    The vendor-side view of concentration. The grand total counts every row (null recipient
+    included); the largest recipients come from a bucketed two-stage top-k, since recipients
+    per year grow with the data.
+    """
+    rows = master(spark, data_dir)
+    grand = sum_by(rows, [SOURCE_YEAR], row_count=None).withColumnRenamed(TOTAL, "grand_total")
+    totals = sum_by(rows, [SOURCE_YEAR, RECIPIENT], keep_null=False, row_count=None)
+    top = top_n_per_group_bucketed(totals, [SOURCE_YEAR], RECIPIENT, max(ns))
+    held = top.groupBy(SOURCE_YEAR).agg(
+        *[F.sum(F.when(F.col("rank") <= n, F.col(TOTAL))).alias(f"__top{n}") for n in ns]
+    )
+    out = grand.join(held, SOURCE_YEAR, "left")
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(n).cast("int").alias("n"), F.coalesce(F.col(f"__top{n}"), F.lit(0)).alias("top")) for n in ns])
+    ).alias("__s")
+    out = out.select(SOURCE_YEAR, "grand_total", stacked)
+    cr = F.when(F.col("grand_total") != 0, F.lit(100.0) * F.col("__s.top").cast("double") / F.col("grand_total").cast("double"))
+    return out.select(SOURCE_YEAR, F.col("__s.n").alias("n"), cr.alias("cr_pct"))
+
+
+def competition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net obligations and rows per agency, year and extent of competition, with each part's share.
+
+    ``share_pct`` is the part's percent of the agency-year's net total (null when that is 0);
+    a rising share of non-competed obligations is a review signal.
+    """
+    parts = sum_by(master(spark, data_dir), [AGENCY, SOURCE_YEAR, "extent_competed"], keep_null=True)
+    parts = parts.where(F.col(AGENCY).isNotNull())
+    whole = F.sum(TOTAL).over(Window.partitionBy(AGENCY, SOURCE_YEAR))
+    share = F.when(whole != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / whole.cast("double"))
+    return parts.select(AGENCY, SOURCE_YEAR, "extent_competed", TOTAL, "row_count", share.alias("share_pct"))

@@ -57,3 +57,19 @@ def top_n_per_group(
     """The ``n`` largest rows within each ``group`` (ties by ``name``), numbered 1..n per group."""
     w = Window.partitionBy(*group).orderBy(*rank_order(measure, name))
     return totals.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
+
+
+def top_n_per_group_bucketed(
+    totals: DataFrame, group: Sequence[str], name: str, n: int, measure: str = TOTAL, buckets: int = 64
+) -> DataFrame:
+    """:func:`top_n_per_group` for groups with very many names (recipients per year, say).
+
+    Names are first spread over ``buckets`` hash buckets within each group and ranked there;
+    only each bucket's ``n`` best go on to the final ranking, so no task ranks a whole group.
+    The result equals the single-stage ranking: a name in the overall top ``n`` is in its
+    bucket's top ``n``.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(name)), F.lit(buckets))
+    staged = totals.withColumn("__bucket", bucket)
+    first = top_n_per_group(staged, list(group) + ["__bucket"], name, n, measure, rank_col="__brank")
+    return top_n_per_group(first.drop("__bucket", "__brank"), group, name, n, measure)

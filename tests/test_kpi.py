@@ -120,3 +120,16 @@ def test_sum_by_null_handling(spark):
     assert {k: float(v) for k, v in drop.items()} == {"A": 7, "B": 0}
     keep = _by(sum_by(df, ["awarding_agency_name"]), "awarding_agency_name", "total_obligation")
     assert {k: float(v) for k, v in keep.items()} == {"A": 7, "B": 0, None: 5}
+
+
+def test_bucketed_top_n_equals_single_stage(spark):
+    import random
+
+    from spendlens.operators.aggregates import top_n_per_group, top_n_per_group_bucketed
+
+    rnd = random.Random(11)
+    rows = [(y, f"r{i}", decimal.Decimal(rnd.choice([5, 10, 10, 20, rnd.randint(-50, 900)]))) for y in (1, 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "y int, name string, total_obligation decimal(30,2)")
+    one = sorted(top_n_per_group(df, ["y"], "name", 10).collect())
+    two = sorted(top_n_per_group_bucketed(df, ["y"], "name", 10, buckets=7).collect())
+    assert one == two and len(one) == 20
