@@ -118,21 +118,26 @@ def high_spend_high_growth(spark: SparkSession, data_dir: str, q: float = 0.5) -
 
 def review_priority(spark: SparkSession, data_dir: str, weights: Sequence[float] = (1, 1, 1)) -> DataFrame:
     """Oversight ranking by the weighted mean of percent ranks of total, growth and volatility."""
-    frame = _frame(spark, data_dir)
+    frame = kpi.agency_year_frame(_checkpointed_totals(spark, data_dir), aggregated=True)
     period = kpi.agency_period(frame)
     vol = kpi.volatility(kpi.agency_growth(kpi.agency_panel(frame)))
     return kpi.review_priority(period, vol, weights)
 
 
+def _checkpointed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency-year totals of the master, materialized once for reports with many branches."""
+    return kpi.agency_year_totals(master(spark, data_dir)).checkpoint(eager=True)
+
+
 def agency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per agency with its total, share, growth, trend, volatility, sharp years and priority."""
-    rows = master(spark, data_dir)
-    frame = kpi.agency_year_frame(rows)
+    totals = _checkpointed_totals(spark, data_dir)
+    frame = kpi.agency_year_frame(totals, aggregated=True)
     period = kpi.agency_period(frame)
     growth = kpi.agency_growth(kpi.agency_panel(frame))
     vol = kpi.volatility(growth)
     sharp = kpi.sharp_changes(growth).groupBy(AGENCY).agg(F.count(F.lit(1)).alias("sharp_years"))
-    share = kpi.agency_shares(rows).select(AGENCY, "share_pct")
+    share = kpi.agency_shares(totals, aggregated=True).select(AGENCY, "share_pct")
     flags = kpi.high_spend_high_growth(period).select(AGENCY, "flagged")
     prio = kpi.review_priority(period, vol).select(AGENCY, "priority_score", "priority_rank")
     vs = kpi.growth_vs_overall(period).select(AGENCY, "outpaces")
@@ -153,13 +158,13 @@ def agency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fiscal year: total, change, growth, acceleration, agencies, CR-1/4/10 and top agency."""
-    rows = master(spark, data_dir)
-    frame = kpi.agency_year_frame(rows)
+    totals = _checkpointed_totals(spark, data_dir)
+    frame = kpi.agency_year_frame(totals, aggregated=True)
     years = kpi.yearly_totals(frame)
     agencies = frame.where(F.col(AGENCY).isNotNull() & F.col("present")).groupBy(SOURCE_YEAR).agg(
         F.count(F.lit(1)).alias("agencies")
     )
-    share_rows = kpi.agency_shares(rows, by_year=True)
+    share_rows = kpi.agency_shares(totals, by_year=True, aggregated=True)
     cr = kpi.concentration(share_rows, (1, 4, 10), group=[SOURCE_YEAR]).groupBy(SOURCE_YEAR).agg(
         *[F.max(F.when(F.col("n") == n, F.col("cr_pct"))).alias(f"cr{n}_pct") for n in (1, 4, 10)]
     )

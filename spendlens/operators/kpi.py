@@ -27,7 +27,16 @@ def _all():
     return Window.partitionBy()
 
 
-def agency_year_frame(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YEAR) -> DataFrame:
+def agency_year_totals(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YEAR) -> DataFrame:
+    """Net total and rows per (agency, year) present, null agency included: the one transaction-level
+    aggregation every KPI starts from. Reports built from several KPIs compute it once and
+    checkpoint it, so their branches read this small table instead of the transactions."""
+    return sum_by(df, [agency, year])
+
+
+def agency_year_frame(
+    df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YEAR, aggregated: bool = False
+) -> DataFrame:
     """(agency, year) totals filled out to every year of the period, null agency included.
 
     The period runs from the first to the last year present in ``df`` (rows of any agency); a
@@ -35,7 +44,7 @@ def agency_year_frame(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YE
     Columns: agency, year, total_obligation, row_count, year_total (all agencies that year),
     present (the agency had rows that year), first_year, last_year.
     """
-    agg = sum_by(df, [agency, year])
+    agg = df if aggregated else agency_year_totals(df, agency, year)
     span = agg.select(
         F.col(agency), F.min(year).over(_all()).alias("first_year"), F.max(year).over(_all()).alias("last_year")
     ).distinct()
@@ -168,10 +177,18 @@ def shares(totals: DataFrame, grand: str, name: str = AGENCY, group: Sequence[st
     return ranked.withColumn("cumulative_pct", F.sum("share_pct").over(running))
 
 
-def agency_shares(df: DataFrame, by_year: bool = False, agency: str = AGENCY, year: str = SOURCE_YEAR) -> DataFrame:
-    """Agency shares of net obligations over the whole table or per year (only agencies with rows)."""
+def agency_shares(
+    df: DataFrame, by_year: bool = False, agency: str = AGENCY, year: str = SOURCE_YEAR, aggregated: bool = False
+) -> DataFrame:
+    """Agency shares of net obligations over the whole table or per year (only agencies with rows).
+
+    ``aggregated``: ``df`` already holds :func:`agency_year_totals`.
+    """
     group = [year] if by_year else []
-    totals = sum_by(df, group + [agency], row_count=None)
+    if aggregated:
+        totals = df.groupBy(*group, agency).agg(F.sum(TOTAL).cast("decimal(30,2)").alias(TOTAL))
+    else:
+        totals = sum_by(df, group + [agency], row_count=None)
     totals = totals.withColumn("grand_total", F.sum(TOTAL).over(Window.partitionBy(*group)))
     return shares(totals, "grand_total", agency, group)
 

@@ -30,7 +30,8 @@ ORDER BY y.source_fiscal_year
 
 def register_kpi_views(spark: SparkSession, full: DataFrame) -> dict[str, DataFrame]:
     """Register the clean/lean masters, the panel and the KPI tables as temporary views."""
-    frame = kpi.agency_year_frame(full)
+    totals = kpi.agency_year_totals(full).checkpoint(eager=True)
+    frame = kpi.agency_year_frame(totals, aggregated=True)
     panel = kpi.agency_panel(frame)
     growth = kpi.agency_growth(panel)
     period = kpi.agency_period(frame)
@@ -42,8 +43,10 @@ def register_kpi_views(spark: SparkSession, full: DataFrame) -> dict[str, DataFr
         "agency_totals": sum_by(full, [AGENCY], keep_null=False, row_count=None),
         "agency_growth": growth,
         "agency_period": period,
-        "agency_share": kpi.agency_shares(full),
-        "concentration_by_year": kpi.concentration(kpi.agency_shares(full, by_year=True), group=[SOURCE_YEAR]),
+        "agency_share": kpi.agency_shares(totals, aggregated=True),
+        "concentration_by_year": kpi.concentration(
+            kpi.agency_shares(totals, by_year=True, aggregated=True), group=[SOURCE_YEAR]
+        ),
         "spending_volatility": kpi.volatility(growth),
     }
     for name, df in views.items():
