@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group, top_n_per_group_bucketed
+from ..operators.ordinal import row_ordinal
 from ..plans.master import master
-from ..schema import AGENCY, RECIPIENT, SOURCE_YEAR, SUB_AGENCY
+from ..schema import AGENCY, AMOUNT, AWARD_KEY, RECIPIENT, SOURCE_YEAR, SUB_AGENCY
+
+# Modification number of the base award; every other value is a later modification.
+BASE_MODIFICATION = "0"
 
 
 def sum_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +108,43 @@ def competition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = F.sum(TOTAL).over(Window.partitionBy(AGENCY, SOURCE_YEAR))
     share = F.when(whole != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / whole.cast("double"))
     return parts.select(AGENCY, SOURCE_YEAR, "extent_competed", TOTAL, "row_count", share.alias("share_pct"))
+
+
+def award_modification_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per award, net obligations of the base award and of its later modifications, ranked.
+
+    ``base_obligation`` sums the rows with modification ``0``; ``modification_obligation`` sums
+    every other modification (rows without a modification number count in neither). Growth is
+    100 * modifications / base when the base is positive, otherwise null (the base may lie in an
+    earlier, absent year). ``rank`` orders awards by modification obligations, largest first,
+    ties by award key; rows without an award key are left out.
+
+    The per-award sums combine map-side, so an award holding a third of all rows reaches its
+    reducer as one partial row per task. The rank is a distributed ordinal over a range
+    partitioning of the award table, not a window over all awards in one task.
+    """
+    rows = master(spark, data_dir).where(F.col(AWARD_KEY).isNotNull())
+    mod = F.col("modification_number")
+    is_base = mod == F.lit(BASE_MODIFICATION)
+    is_later = mod.isNotNull() & (mod != F.lit(BASE_MODIFICATION))
+    per_award = rows.groupBy(AWARD_KEY).agg(
+        F.coalesce(F.sum(F.when(is_base, F.col(AMOUNT))), F.lit(0)).cast("decimal(30,2)").alias("base_obligation"),
+        F.coalesce(F.sum(F.when(is_later, F.col(AMOUNT))), F.lit(0)).cast("decimal(30,2)").alias("modification_obligation"),
+        F.count_if(is_later).cast("bigint").alias("modification_rows"),
+        F.count_distinct(F.when(is_later, mod)).cast("bigint").alias("modification_count"),
+    )
+    per_award = per_award.withColumn("__neg_mod", -F.col("modification_obligation"))
+    ranks = row_ordinal(per_award, [], ["__neg_mod", AWARD_KEY], name="__pos").select(AWARD_KEY, "__pos")
+    growth = F.when(
+        F.col("base_obligation") > 0,
+        F.lit(100.0) * F.col("modification_obligation").cast("double") / F.col("base_obligation").cast("double"),
+    )
+    return per_award.join(ranks, AWARD_KEY).select(
+        (F.col("__pos") + 1).cast("bigint").alias("rank"),
+        AWARD_KEY,
+        "base_obligation",
+        "modification_obligation",
+        "modification_rows",
+        "modification_count",
+        growth.alias("modification_growth_pct"),
+    )

@@ -8,6 +8,6 @@ FROM (
                               ORDER BY coalesce(sum(federal_action_obligation), 0) DESC, awarding_agency_name) AS rank
     FROM master
     WHERE awarding_agency_name IS NOT NULL
-    GROUP BY ALL
+    GROUP BY source_fiscal_year, awarding_agency_name
 )
 WHERE rank <= 5

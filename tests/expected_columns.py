@@ -556,6 +556,15 @@ EXPECTED_COLUMNS = {
         ("awarding_agency_name", "string"),
         ("contract_transaction_unique_key", "string"),
     ],
+    "award_modification_growth": [
+        ("rank", "bigint"),
+        ("contract_award_unique_key", "string"),
+        ("base_obligation", "decimal(30,2)"),
+        ("modification_obligation", "decimal(30,2)"),
+        ("modification_rows", "bigint"),
+        ("modification_count", "bigint"),
+        ("modification_growth_pct", "double"),
+    ],
     "obligations_by_award": [
         ("contract_award_unique_key", "string"),
         ("total_obligation", "decimal(30,2)"),
