@@ -148,3 +148,21 @@ def award_modification_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "modification_count",
         growth.alias("modification_growth_pct"),
     )
+
+
+def funding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net obligations and rows per fiscal year that one agency funds through another's awards.
+
+    Rows whose funding agency is named and differs from the named awarding agency; each
+    (funding agency, awarding agency, year) pair is one flow, with its percent of the funding
+    agency's total interagency funding that year (null when that total is 0). A grouped sum
+    combined map-side, then a window over the small pair table per funding agency and year.
+    """
+    funder = "funding_agency_name"
+    rows = master(spark, data_dir).where(
+        F.col(funder).isNotNull() & F.col(AGENCY).isNotNull() & (F.col(funder) != F.col(AGENCY))
+    )
+    flows = sum_by(rows, [funder, AGENCY, SOURCE_YEAR])
+    whole = F.sum(TOTAL).over(Window.partitionBy(funder, SOURCE_YEAR))
+    share = F.when(whole != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / whole.cast("double"))
+    return flows.select(funder, AGENCY, SOURCE_YEAR, TOTAL, "row_count", share.alias("share_of_funder_pct"))

@@ -565,6 +565,14 @@ EXPECTED_COLUMNS = {
         ("modification_count", "bigint"),
         ("modification_growth_pct", "double"),
     ],
+    "funding_flows": [
+        ("funding_agency_name", "string"),
+        ("awarding_agency_name", "string"),
+        ("source_fiscal_year", "int"),
+        ("total_obligation", "decimal(30,2)"),
+        ("row_count", "bigint"),
+        ("share_of_funder_pct", "double"),
+    ],
     "obligations_by_award": [
         ("contract_award_unique_key", "string"),
         ("total_obligation", "decimal(30,2)"),
