@@ -7,33 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import AGENCY, KEPT_COLUMNS, STATED_YEAR
+from ..schema import AGENCY, AMOUNT, KEPT_COLUMNS, STATED_YEAR
 from .aggregates import TOTAL, sum_by, top_n_per_group
 
 
 def validate_groups(df: DataFrame, group: Sequence[str], top: int = 5) -> DataFrame:
     """Per group: rows, filled kept columns + 1, stated-year counts, null-year rows, top agencies.
 
-    Three aggregations of the rows (shape, (group, year) counts, (group, agency) sums) each
-    combine map-side; the joins afterwards are between per-group summaries.
+    The rows are aggregated once, to (group, stated year, agency) cells holding row counts,
+    amount sums and per-column "has a value" flags, combined map-side, and the cell table is
+    checkpointed to the session's checkpoint folder. The shape, the stated-year counts and the
+    agency leaders are all derived from those few cells, so the input (a whole cleaning plan,
+    for the master) is computed once rather than once per branch: column pruning would
+    otherwise give each branch its own narrower copy of the aggregation.
     """
     group = list(group)
-    shape = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(STATED_YEAR).isNull()).alias("null_year_rows"),
-        *[F.max(F.col(c).isNotNull().cast("int")).alias(f"__has_{i}") for i, c in enumerate(KEPT_COLUMNS)],
+    flags = [f"__has_{i}" for i in range(len(KEPT_COLUMNS))]
+    cells = df.groupBy(*group, STATED_YEAR, AGENCY).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum(AMOUNT).alias("__amount"),
+        *[F.max(F.col(c).isNotNull().cast("int")).alias(f) for c, f in zip(KEPT_COLUMNS, flags)],
+    ).checkpoint(eager=True)
+    shape = cells.groupBy(*group).agg(
+        F.sum("__n").alias("row_count"),
+        F.sum(F.when(F.col(STATED_YEAR).isNull(), F.col("__n")).otherwise(F.lit(0).cast("bigint"))).alias("null_year_rows"),
+        *[F.max(f).alias(f) for f in flags],
     )
-    filled = sum(F.col(f"__has_{i}") for i in range(len(KEPT_COLUMNS)))
+    filled = sum(F.col(f) for f in flags)
     shape = shape.select(*group, "row_count", (filled + 1).cast("int").alias("column_count"), "null_year_rows")
 
     years = (
-        df.where(F.col(STATED_YEAR).isNotNull())
+        cells.where(F.col(STATED_YEAR).isNotNull())
         .groupBy(*group, STATED_YEAR)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("__n").alias("n"))
         .groupBy(*group)
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(STATED_YEAR, "n")))).alias("year_rows"))
     )
-    totals = sum_by(df, group + [AGENCY], keep_null=False, row_count=None)
+    totals = sum_by(cells, group + [AGENCY], amount="__amount", keep_null=False, row_count=None)
     leaders = (
         top_n_per_group(totals, group, AGENCY, top)
         .groupBy(*group)
