@@ -14,9 +14,13 @@ def distribution(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Count, min, quartiles, max, mean and sample stddev of non-null ``value`` per group.
 
     Quartiles are exact (linear interpolation) via :func:`exact_quantiles`, which ranks values
-    with range partitioning rather than collecting a group's values into one task.
+    with range partitioning rather than collecting a group's values into one task. The moments,
+    the group sizes and the ranking all read the same two columns, so that narrow projection is
+    checkpointed once first: the input (a whole cleaning plan, for the master) is then computed
+    once instead of once per branch.
     """
     group = list(group)
+    df = df.select(*group, value).checkpoint(eager=True)
     stats = df.groupBy(*group).agg(
         F.count(value).alias("amounts"),
         F.min(value).alias("min_amount"),
