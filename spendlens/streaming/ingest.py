@@ -62,12 +62,15 @@ def start_ingest(
     """Start (or resume) ingesting raw files from ``landing_dir`` into ``state_dir/master``.
 
     ``state_dir`` holds the stream checkpoint, the master table and the progress table; reuse
-    it to resume after a stop. ``available_now`` processes what has arrived and stops;
+    it to resume after a stop. Parquet landing files bind to the raw schema by column name; CSV
+    landing files must carry the raw schema's header (record_id, source_file, the kept columns),
+    which is checked against the schema so a file with another header fails instead of binding
+    its values by position. ``available_now`` processes what has arrived and stops;
     otherwise the query keeps running and picks up new files as they land.
     """
     reader = spark.readStream.schema(raw_schema()).format(file_format)
     if file_format == "csv":
-        reader = reader.options(**READ_OPTIONS)
+        reader = reader.options(**READ_OPTIONS).option("enforceSchema", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(landing_dir)
