@@ -5,10 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.fiscal import net_sum
 from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group, top_n_per_group_bucketed
 from ..operators.ordinal import row_ordinal
 from ..plans.master import master
-from ..schema import AGENCY, AMOUNT, AWARD_KEY, RECIPIENT, SOURCE_YEAR, SUB_AGENCY
+from ..schema import (
+    AGENCY,
+    AMOUNT,
+    AWARD_KEY,
+    PLACE_STATE_CODE,
+    PLACE_STATE_NAME,
+    RECIPIENT,
+    SET_ASIDE,
+    SOURCE_YEAR,
+    SUB_AGENCY,
+)
 
 # Modification number of the base award; every other value is a later modification.
 BASE_MODIFICATION = "0"
@@ -103,11 +114,55 @@ def competition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ``share_pct`` is the part's percent of the agency-year's net total (null when that is 0);
     a rising share of non-competed obligations is a review signal.
     """
-    parts = sum_by(master(spark, data_dir), [AGENCY, SOURCE_YEAR, "extent_competed"], keep_null=True)
-    parts = parts.where(F.col(AGENCY).isNotNull())
-    whole = F.sum(TOTAL).over(Window.partitionBy(AGENCY, SOURCE_YEAR))
-    share = F.when(whole != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / whole.cast("double"))
-    return parts.select(AGENCY, SOURCE_YEAR, "extent_competed", TOTAL, "row_count", share.alias("share_pct"))
+    return _category_mix(master(spark, data_dir), "extent_competed")
+
+
+def set_aside_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net obligations and rows per agency, year and set-aside type, with each part's share.
+
+    ``type_of_set_aside`` null is its own part (no set-aside recorded); ``share_pct`` is the
+    part's percent of the agency-year's net total (null when that is 0), the measure tracked
+    against small-business set-aside goals.
+    """
+    return _category_mix(master(spark, data_dir), SET_ASIDE)
+
+
+def _category_mix(rows: DataFrame, category: str) -> DataFrame:
+    """Per named agency, fiscal year and ``category`` value: net total, rows and share of the agency-year.
+
+    The grouped sum combines map-side; the share window then runs over the small aggregated
+    table, one agency-year per window partition.
+    """
+    parts = sum_by(rows.where(F.col(AGENCY).isNotNull()), [AGENCY, SOURCE_YEAR, category], keep_null=True)
+    share = _share_within(parts, [AGENCY, SOURCE_YEAR])
+    return parts.select(AGENCY, SOURCE_YEAR, category, TOTAL, "row_count", share.alias("share_pct"))
+
+
+def _share_within(parts: DataFrame, group: list[str]):
+    """Percent of each row's net total within its ``group`` (null where the group's total is 0)."""
+    whole = F.sum(TOTAL).over(Window.partitionBy(*group))
+    return F.when(whole != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / whole.cast("double"))
+
+
+def state_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net obligations and rows per place-of-performance state and fiscal year, with the year's share.
+
+    Rows without a state code form their own null-state row so the shares of a year add up
+    to 100. ``share_of_year_pct`` is the state's percent of the year's net total (null when
+    that is 0). The state name is the alphabetically first non-null name reported for the
+    code that year (extracts may spell it differently); it is an aggregate, not a grouping
+    key, so one code never splits into several rows.
+    """
+    rows = master(spark, data_dir)
+    per_state = rows.groupBy(PLACE_STATE_CODE, SOURCE_YEAR).agg(
+        net_sum(AMOUNT).alias(TOTAL),
+        F.count(F.lit(1)).alias("row_count"),
+        F.min(PLACE_STATE_NAME).alias(PLACE_STATE_NAME),
+    )
+    share = _share_within(per_state, [SOURCE_YEAR])
+    return per_state.select(
+        PLACE_STATE_CODE, PLACE_STATE_NAME, SOURCE_YEAR, TOTAL, "row_count", share.alias("share_of_year_pct")
+    )
 
 
 def award_modification_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +218,5 @@ def funding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col(funder).isNotNull() & F.col(AGENCY).isNotNull() & (F.col(funder) != F.col(AGENCY))
     )
     flows = sum_by(rows, [funder, AGENCY, SOURCE_YEAR])
-    whole = F.sum(TOTAL).over(Window.partitionBy(funder, SOURCE_YEAR))
-    share = F.when(whole != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / whole.cast("double"))
+    share = _share_within(flows, [funder, SOURCE_YEAR])
     return flows.select(funder, AGENCY, SOURCE_YEAR, TOTAL, "row_count", share.alias("share_of_funder_pct"))

@@ -28,6 +28,9 @@ RECIPIENT = "recipient_name"
 AMOUNT = "federal_action_obligation"
 ACTION_DATE = "action_date"
 STATED_YEAR = "action_date_fiscal_year"
+PLACE_STATE_CODE = "primary_place_of_performance_state_code"
+PLACE_STATE_NAME = "primary_place_of_performance_state_name"
+SET_ASIDE = "type_of_set_aside"
 
 # The 38 columns kept from every raw extract file, in their standard order.
 KEPT_COLUMNS = [

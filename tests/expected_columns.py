@@ -573,6 +573,22 @@ EXPECTED_COLUMNS = {
         ("row_count", "bigint"),
         ("share_of_funder_pct", "double"),
     ],
+    "state_obligations": [
+        ("primary_place_of_performance_state_code", "string"),
+        ("primary_place_of_performance_state_name", "string"),
+        ("source_fiscal_year", "int"),
+        ("total_obligation", "decimal(30,2)"),
+        ("row_count", "bigint"),
+        ("share_of_year_pct", "double"),
+    ],
+    "set_aside_mix": [
+        ("awarding_agency_name", "string"),
+        ("source_fiscal_year", "int"),
+        ("type_of_set_aside", "string"),
+        ("total_obligation", "decimal(30,2)"),
+        ("row_count", "bigint"),
+        ("share_pct", "double"),
+    ],
     "obligations_by_award": [
         ("contract_award_unique_key", "string"),
         ("total_obligation", "decimal(30,2)"),
