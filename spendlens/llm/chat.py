@@ -30,7 +30,7 @@ def chat_examples(
 
     ``target_start`` (from 0) and ``target_chars`` count code points; only that span is trained on. Turns
     after the last reply make one more example, with an empty span, so no turn is lost. ``last`` marks
-    the example that holds the whole conversation. Turns go by number, then role and text; a null role
+    the example that holds the whole conversation. Turns go by number (null first), then role and text; a null role
     or text is empty, and repeated rows are repeated turns. Other columns are not read.
     """
     own_role, own_text = F.coalesce(F.col(role), F.lit("")), F.coalesce(F.col(text), F.lit(""))

@@ -8,12 +8,12 @@ hits that its filter gives by chance.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ SAMPLE = 500
 COMMON = 0.02
 #: Characters scored at a time.
 CHUNK = 500_000
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 
 
 @dataclass
@@ -85,10 +85,10 @@ def learn_languages(labelled: DataFrame, id: str = "doc_id", text: str = "text",
 
 
 def identify(texts: list[str | None], filters: LanguageFilters) -> list[tuple[str, float]]:
-    """(language, score) of each text; ``und`` and 0 for a text without letters or known n-grams.
+    """(language, score) of each text; ``und`` and 0 for a text without letters.
 
-    The score is the share of the text's n-grams that the language contains. Ties go to the language
-    first in the alphabet.
+    The score is the share of the text's n-grams that the language contains, 0 if no language has
+    any. Ties go to the language first in the alphabet.
     """
     found = [("und", 0.0)] * len(texts)
     letters = [_letters(t) for t in texts]
@@ -105,8 +105,7 @@ def identify(texts: list[str | None], filters: LanguageFilters) -> list[tuple[st
     counts = np.stack([np.add.reduceat((hits >> U64(b)) & U64(1), starts).astype(float) for b in bits], axis=1)
     shares = np.clip((counts / sizes[:, None] - filters.chance) / (1 - filters.chance), 0, 1)
     for i, row in zip(full, shares):
-        if row.max() > 0:
-            found[i] = (filters.languages[int(row.argmax())], float(row.max()))
+        found[i] = (filters.languages[int(row.argmax())], float(row.max()))
     return found
 
 

@@ -103,11 +103,15 @@ def main_text(lines: list[tuple[str, str]], shared: set[int]) -> str:
 
 
 def shared_lines(a: list[tuple[str, str]], b: list[tuple[str, str]]) -> tuple[set[int], set[int]]:
-    """Places of the lines outside articles that two pages share in the same order."""
+    """Places of the lines outside articles that two pages share in the same order.
+
+    A page whose lines all stand in the other is a copy of it; that says nothing of the frame.
+    """
     places = [[i for i, (where, _) in enumerate(lines) if where != ARTICLE] for lines in (a, b)]
     texts = [[lines[i][1] for i in own] for lines, own in zip((a, b), places)]
     blocks = SequenceMatcher(None, *texts, autojunk=False).get_matching_blocks()
-    return tuple({places[side][m[side] + k] for m in blocks for k in range(m.size)} for side in (0, 1))
+    shared = tuple({places[side][m[side] + k] for m in blocks for k in range(m.size)} for side in (0, 1))
+    return (set(), set()) if any(len(s) == len(p) for s, p in zip(shared, places)) else shared
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
