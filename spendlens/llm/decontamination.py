@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits in which the fingerprints of an item and a window may differ.
-RADIUS = 11
+#: Bits of 64 in which the fingerprints of an item and a window may differ; similar ones differ in about six.
+RADIUS = 15
 
 
 def words_of(text: Column) -> Column:

@@ -59,8 +59,8 @@ def mix_sources(
     """``docs`` drawn so that the branches of the ``levels`` tree hold tokens in proportion to ``weights``.
 
     The budget is ``share`` times the words of all documents; a leaf is repeated at most
-    ``max_epochs`` times. Returns the rows of ``docs`` with n_tokens and epoch (from 1), a row for each
-    time a document is used. Whole epochs use every document of the leaf; the last one uses the
+    ``max_epochs`` times. Returns the rows of ``docs`` with n_tokens and epoch (from 1; columns of
+    these names are replaced), a row for each time a document is used. Whole epochs use every document of the leaf; the last one uses the
     longest run of documents, in an order drawn anew from ``seed``, that fits the tokens left. Null
     counts as a branch of its own; a null or blank text has no tokens and comes with every epoch.
 
@@ -82,11 +82,11 @@ def mix_sources(
         return docs.limit(0).withColumns({"n_tokens": F.lit(0).cast("long"), "epoch": F.lit(1)})
     plan = docs.sparkSession.createDataFrame(plan, "leaf string, whole int, rest long")
 
-    def place(id: Column) -> Column:
-        return F.xxhash64(id, F.lit(seed), F.col("whole"))
+    def place(id: Column, whole: Column) -> Column:
+        return F.xxhash64(id, F.lit(seed), whole)
 
     parts = max(1, sum(r["n"] for r in leaves) // ROWS_AT_CUT)
-    placed = sized.join(F.broadcast(plan), "leaf").where("rest > 0").withColumn("place", place(F.col("id")))
+    placed = sized.join(F.broadcast(plan), "leaf").where("rest > 0").withColumn("place", place(F.col("id"), F.col("whole")))
     placed = placed.withColumn("part", F.floor((F.col("place") / 2.0**64 + 0.5) * parts))
     by_part = Window.partitionBy("leaf").orderBy("part")
     sums = placed.groupBy("leaf", "rest", "part").agg(F.sum("n_tokens").alias("own"))
@@ -101,12 +101,15 @@ def mix_sources(
     cut = docs.sparkSession.createDataFrame(
         [(r["leaf"], r["part"], r["last"]) for r in cut], "leaf string, cut_part long, last long"
     )
-    plan = plan.join(cut, "leaf", "left")
+    plan = plan.join(cut, "leaf", "left").select(F.col("leaf").alias("__leaf"), F.struct("*").alias("__plan"))
 
-    drawn = docs.withColumns({"leaf": leaf, "n_tokens": tokens}).join(F.broadcast(plan), "leaf")
-    drawn = drawn.withColumn("place", place(F.col(id)))
-    part = F.floor((F.col("place") / 2.0**64 + 0.5) * parts)
-    used = (part < F.col("cut_part")) | ((part == F.col("cut_part")) & (F.col("place") <= F.col("last")))
-    epochs = F.col("whole") + F.coalesce(used & (F.col("rest") > 0), F.lit(False)).cast("int")
-    drawn = drawn.withColumn("epochs", epochs).where("epochs > 0")
-    return drawn.withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs"))).select(*docs.columns, "n_tokens", "epoch")
+    drawn = docs.withColumns({"__leaf": leaf, "__tokens": tokens}).join(F.broadcast(plan), "__leaf")
+    drawn = drawn.withColumn("__place", place(F.col(id), F.col("__plan.whole")))
+    part = F.floor((F.col("__place") / 2.0**64 + 0.5) * parts)
+    at_cut = (part == F.col("__plan.cut_part")) & (F.col("__place") <= F.col("__plan.last"))
+    used = ((part < F.col("__plan.cut_part")) | at_cut) & (F.col("__plan.rest") > 0)
+    epochs = F.col("__plan.whole") + F.coalesce(used, F.lit(False)).cast("int")
+    drawn = drawn.withColumn("__epochs", epochs).where("__epochs > 0")
+    drawn = drawn.withColumn("__epoch", F.explode(F.sequence(F.lit(1), "__epochs")))
+    own = [c for c in docs.columns if c not in ("n_tokens", "epoch")]
+    return drawn.select(*own, F.col("__tokens").alias("n_tokens"), F.col("__epoch").alias("epoch"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .crowds import crowd_links
 from .hashing import GOLDEN, U64, mix, shingle_set, slices
 
 #: Registers of a band; more make chance candidates rarer, but need more bands.
@@ -28,6 +29,8 @@ MISS = 1e-7
 BASE, RATE = 1.001, 20.0
 #: Standard errors by which an estimate may lie below the threshold of a pair that is still confirmed.
 SLACK = 6
+#: Members of a band up to which all of its pairs are listed.
+CROWD = 20
 #: Words hashed at a time.
 CHUNK = 300_000
 
@@ -173,14 +176,14 @@ def near_duplicate_groups(
     Equal sets collapse into one representative first. Representatives that share a band are then
     compared with one pivot of the band instead of with each other; links found so far show which
     bands still hold documents of several groups. Rounds with new pivots go on while they settle many
-    pairs; the pairs then left between groups are compared one by one, so no linked pair that shares
-    a band is passed over.
+    pairs. What is then left between groups is compared in full: pair by pair in small bands, block by
+    block in crowded ones, so no linked pair that shares a band is passed over.
     """
     bands = bands_for(percent)
     profiles = sketches(docs, id, text, words, bands).checkpoint()
     first = profiles.groupBy("digest").agg(F.min("id").alias("id"))
     single = profiles.join(first.withColumnRenamed("digest", "of"), "id").where("of = digest").dropDuplicates(["id"])
-    keys = single.select("id", F.explode("bands").alias("band"))
+    keys = single.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least != most")
     members = keys.join(shared.select("band"), "band").checkpoint()
     grouped = members.select("id").distinct()
@@ -188,8 +191,8 @@ def near_duplicate_groups(
     sets = _sets(texts, words).dropDuplicates(["id"]).checkpoint()
     profiles_of = single.select("id", "n_shingles", "registers").join(grouped, "id", "left_semi").checkpoint()
 
-    links = members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    groups = connected_components(links)
+    similar = F.least("n_shingles", "n") * 100 >= F.greatest("n_shingles", "n") * percent
+    groups = members.select("id", F.col("id").alias("component")).limit(0)
     n_members = members.count()
     done, round_, before = n_members == 0, 0, math.inf
     while not done:
@@ -198,16 +201,20 @@ def near_duplicate_groups(
         open_ = parts.groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"))
         open_ = open_.where("all * all > within").checkpoint()
         left = open_.agg(F.coalesce(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2), F.lit(0.0))).first()[0]
-        tagged = tagged.join(open_.select("band"), "band")
-        done = left <= n_members or left > 0.9 * before
+        tagged = tagged.join(open_.select("band", "all"), "band")
+        done = left <= n_members or left > before / 2
+        links = groups.toDF("a", "b")
+        partner = [F.col("id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n")]
         if done:
-            other = tagged.select("band", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = tagged.withColumnRenamed("id", "a").join(other, "band").where("component < other")
+            few = tagged.where(F.col("all") <= CROWD)
+            pairs = few.withColumnRenamed("id", "a").join(few.select("band", *partner), "band").where("component < other")
+            pairs = pairs.where(similar)
+            links = links.union(crowd_links(tagged.where(F.col("all") > CROWD), sets, percent))
         else:
-            order = F.struct(F.xxhash64("id", F.lit(round_)).alias("order"), "id", "component")
-            pivots = tagged.groupBy("band").agg(F.min(order).alias("pivot"))
-            pairs = tagged.join(pivots, "band").where("component != pivot.component")
-            pairs = pairs.groupBy("id").agg(F.min("pivot").alias("pivot")).select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
+            order = F.xxhash64("id", "band", F.lit(round_)).alias("order")
+            pivots = tagged.groupBy("band").agg(F.min(F.struct(order, *partner)).alias("pivot")).select("band", "pivot.*")
+            pairs = tagged.withColumnRenamed("id", "a").join(pivots, "band").where("component != other")
+            pairs = pairs.where(similar).groupBy("a").agg(F.min_by("b", "order").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = links.union(_confirmed(pairs, profiles_of, sets, percent, bands * ROWS)).checkpoint()
         groups = connected_components(links)
