@@ -15,6 +15,9 @@ from .text import quote_name, sql_string
 
 # Plain decimal number: optional sign, digits, optional point and fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# Digits before and after the point of such a number, and its exponent.
+DIGITS_PATTERN = r"^[+-]?([0-9]+)\.?([0-9]*)"
+EXPONENT_PATTERN = r"[eE]([+-]?[0-9]+)$"
 # Calendar date as yyyy-MM-dd, optionally followed by one space and HH:mm:ss.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # Calendar date as M/d/yyyy with one- or two-digit month and day.
@@ -29,10 +32,14 @@ def money_sql(c: str) -> str:
 
 
 def integer_sql(c: str) -> str:
-    exact = f"try_cast({c} AS DECIMAL(38,18))"
+    fraction = f"regexp_extract({c}, {sql_string(DIGITS_PATTERN)}, 2)"
+    digits = f"concat(regexp_extract({c}, {sql_string(DIGITS_PATTERN)}, 1), {fraction})"
+    exponent = f"regexp_extract({c}, {sql_string(EXPONENT_PATTERN)}, 1)"
+    shift = f"coalesce(try_cast({exponent} AS INT), IF({exponent} LIKE '-%', -1000000000, 0))"
+    after_point = f"right({digits}, greatest(length({fraction}) - {shift}, 0))"
     return (
-        f"CASE WHEN {c} RLIKE {sql_string(NUMBER_PATTERN)} AND {exact} = floor({exact}) "
-        f"AND try_cast({c} AS DOUBLE) = CAST({exact} AS DOUBLE) THEN try_cast({exact} AS INT) END"
+        f"CASE WHEN {c} RLIKE {sql_string(NUMBER_PATTERN)} AND {after_point} RLIKE '^0*$' "
+        f"THEN try_cast(try_cast({c} AS DECIMAL(38,18)) AS INT) END"
     )
 
 

@@ -10,7 +10,7 @@ from ..operators.clean import nullify_na_tokens as _nullify_na
 from ..operators.clean import nullify_sentinels as _nullify_sentinels
 from ..operators.clean import parse_kept_value, string_columns, trim_columns
 from ..operators.dedup import dropped_by_keep_first, keep_first_full_row
-from ..plans.cleaning import clean_contracts, clean_contracts_chunked, clean_values, cleaned_rows, dropped_duplicates
+from ..plans.cleaning import clean_contracts, clean_contracts_chunked, clean_values, dropped_duplicates
 from ..schema import (
     DATE_COLUMNS,
     FULL_COLUMNS,
@@ -84,10 +84,6 @@ def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"), F.min(RECORD_ID).alias("first_record_id"))
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_rows(read_harmonized(spark, data_dir), read_folders(spark, data_dir))
-
-
 def dedup_global_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """First row (smallest record_id) of each transaction key across all files and years."""
     return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), "global")

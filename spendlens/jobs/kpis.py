@@ -102,12 +102,12 @@ def agency_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concentration_ratio(spark: SparkSession, data_dir: str, ns: Sequence[int] = (1, 4, 10)) -> DataFrame:
     """CR-n for each n: combined percent share of the n largest agencies."""
-    return kpi.concentration(kpi.agency_shares(master(spark, data_dir)), ns)
+    return kpi.concentration(kpi.agency_shares(master(spark, data_dir), unnamed=True), ns)
 
 
 def concentration_ratio_by_year(spark: SparkSession, data_dir: str, ns: Sequence[int] = (1, 4, 10)) -> DataFrame:
     """CR-n for each n within each fiscal year."""
-    rows = kpi.agency_shares(master(spark, data_dir), by_year=True)
+    rows = kpi.agency_shares(master(spark, data_dir), by_year=True, unnamed=True)
     return kpi.concentration(rows, ns, group=[SOURCE_YEAR])
 
 
@@ -164,7 +164,7 @@ def kpi_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     agencies = frame.where(F.col(AGENCY).isNotNull() & F.col("present")).groupBy(SOURCE_YEAR).agg(
         F.count(F.lit(1)).alias("agencies")
     )
-    share_rows = kpi.agency_shares(totals, by_year=True, aggregated=True)
+    share_rows = kpi.agency_shares(totals, by_year=True, aggregated=True, unnamed=True)
     cr = kpi.concentration(share_rows, (1, 4, 10), group=[SOURCE_YEAR]).groupBy(SOURCE_YEAR).agg(
         *[F.max(F.when(F.col("n") == n, F.col("cr_pct"))).alias(f"cr{n}_pct") for n in (1, 4, 10)]
     )
@@ -180,13 +180,13 @@ def kpi_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net obligations and rows by agency and year with agency, year and grand subtotals."""
     return (
-        master(spark, data_dir)
+        kpi.agency_year_totals(master(spark, data_dir))
         .cube(AGENCY, SOURCE_YEAR)
         .agg(
             F.grouping(AGENCY).cast("boolean").alias("agency_rollup"),
             F.grouping(SOURCE_YEAR).cast("boolean").alias("year_rollup"),
-            net_sum("federal_action_obligation").alias(TOTAL),
-            F.count(F.lit(1)).alias("row_count"),
+            F.sum(TOTAL).cast("decimal(30,2)").alias(TOTAL),
+            F.sum("row_count").alias("row_count"),
         )
         .select(AGENCY, SOURCE_YEAR, "agency_rollup", "year_rollup", TOTAL, "row_count")
     )

@@ -40,10 +40,12 @@ ranked AS (
     SELECT awarding_agency_name,
            percent_rank() OVER (ORDER BY total_m ASC NULLS FIRST) AS total_pr,
            percent_rank() OVER (ORDER BY growth_m ASC NULLS FIRST) AS growth_pr,
-           percent_rank() OVER (ORDER BY volatility_m ASC NULLS FIRST) AS volatility_pr
+           percent_rank() OVER (ORDER BY volatility_m ASC NULLS FIRST) AS volatility_pr,
+           rank() OVER (ORDER BY total_m ASC NULLS FIRST) + rank() OVER (ORDER BY growth_m ASC NULLS FIRST)
+               + rank() OVER (ORDER BY volatility_m ASC NULLS FIRST) AS ranks
     FROM measures
 )
 SELECT awarding_agency_name, total_pr, growth_pr, volatility_pr,
        (total_pr + growth_pr + volatility_pr) / 3.0 AS priority_score,
-       CAST(row_number() OVER (ORDER BY (total_pr + growth_pr + volatility_pr) / 3.0 DESC, awarding_agency_name ASC) AS INTEGER) AS priority_rank
+       CAST(row_number() OVER (ORDER BY ranks DESC, awarding_agency_name ASC) AS INTEGER) AS priority_rank
 FROM ranked

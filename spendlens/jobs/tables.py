@@ -52,7 +52,7 @@ def year_rows(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
 
 def consolidate_fiscal_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Full and lean year tables of ``year``; only that year's partitions are replaced."""
-    full, _ = tables.write_year_tables(spark, year_rows(spark, data_dir, year), _root(spark, data_dir))
+    full, _ = tables.write_year_tables(spark, year_rows(spark, data_dir, year), _root(spark, data_dir), year)
     return full
 
 

@@ -42,26 +42,28 @@ def agency_year_frame(
     The period runs from the first to the last year present in ``df`` (rows of any agency); a
     missing agency-year totals 0 with row_count 0, so ``lag`` always means the previous year.
     Columns: agency, year, total_obligation, row_count, year_total (all agencies that year),
-    present (the agency had rows that year), first_year, last_year.
+    present (the agency had rows that year), first_year, last_year. Each agency's few years are
+    gathered into one row and filled out from it, so the transactions are read once.
     """
     agg = df if aggregated else agency_year_totals(df, agency, year)
-    span = agg.select(
-        F.col(agency), F.min(year).over(_all()).alias("first_year"), F.max(year).over(_all()).alias("last_year")
-    ).distinct()
-    grid = span.select(
-        F.col(agency), "first_year", "last_year",
-        F.explode(F.sequence("first_year", "last_year")).alias(year),
-    )
-    g, a = grid.alias("g"), agg.alias("a")
-    cond = [F.col(f"g.{agency}").eqNullSafe(F.col(f"a.{agency}")), F.col(f"g.{year}") == F.col(f"a.{year}")]
-    filled = g.join(a, on=cond, how="left").select(
-        F.col(f"g.{agency}").alias(agency),
-        F.col(f"g.{year}").alias(year),
-        F.coalesce(F.col(f"a.{TOTAL}"), _zero()).alias(TOTAL),
-        F.coalesce(F.col("a.row_count"), F.lit(0).cast("bigint")).alias("row_count"),
-        F.col("a.row_count").isNotNull().alias("present"),
-        F.col("g.first_year"),
-        F.col("g.last_year"),
+    cell = F.struct(F.col(year), F.struct(TOTAL, "row_count"))
+    agencies = agg.groupBy(agency).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col(year).isNotNull(), cell))).alias("cells"),
+        F.min(year).alias("first"),
+        F.max(year).alias("last"),
+    )
+    spanned = agencies.select(
+        agency, "cells", F.min("first").over(_all()).alias("first_year"), F.max("last").over(_all()).alias("last_year")
+    )
+    years = spanned.select("*", F.explode(F.sequence("first_year", "last_year")).alias(year))
+    filled = years.withColumn("cell", F.try_element_at("cells", F.col(year))).select(
+        agency,
+        year,
+        F.coalesce(F.col(f"cell.{TOTAL}"), _zero()).alias(TOTAL),
+        F.coalesce(F.col("cell.row_count"), F.lit(0).cast("bigint")).alias("row_count"),
+        F.col("cell").isNotNull().alias("present"),
+        "first_year",
+        "last_year",
     )
     return filled.withColumn(
         "year_total", F.sum(TOTAL).over(Window.partitionBy(year)).cast("decimal(30,2)")
@@ -159,18 +161,22 @@ def sharp_changes(growth: DataFrame, threshold_pct: float = 25.0, agency: str =
     )
 
 
-def shares(totals: DataFrame, grand: str, name: str = AGENCY, group: Sequence[str] = ()) -> DataFrame:
+def shares(
+    totals: DataFrame, grand: str, name: str = AGENCY, group: Sequence[str] = (), unnamed: bool = False
+) -> DataFrame:
     """Rank, percent share of ``grand`` and cumulative percent of named rows within ``group``.
 
     ``totals`` holds one row per (group, name) including a null name, whose total counts in
-    ``grand`` only. Shares are null when the grand total is 0.
+    ``grand`` only. Shares are null when the grand total is 0. ``unnamed`` keeps the null name's row,
+    without a rank.
     """
-    named = totals.where(F.col(name).isNotNull())
-    w_rank = Window.partitionBy(*group).orderBy(*rank_order(TOTAL, name))
+    has_name = F.col(name).isNotNull()
+    named = totals if unnamed else totals.where(has_name)
+    w_rank = Window.partitionBy(*group).orderBy(has_name.desc(), *rank_order(TOTAL, name))
     share = F.when(F.col(grand) != 0, F.lit(100.0) * F.col(TOTAL).cast("double") / F.col(grand).cast("double"))
     ranked = named.select(
         *group, name, TOTAL, grand,
-        F.row_number().over(w_rank).cast("int").alias("rank"),
+        F.when(has_name, F.row_number().over(w_rank).cast("int")).alias("rank"),
         share.alias("share_pct"),
     )
     running = Window.partitionBy(*group).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -178,7 +184,12 @@ def shares(totals: DataFrame, grand: str, name: str = AGENCY, group: Sequence[st
 
 
 def agency_shares(
-    df: DataFrame, by_year: bool = False, agency: str = AGENCY, year: str = SOURCE_YEAR, aggregated: bool = False
+    df: DataFrame,
+    by_year: bool = False,
+    agency: str = AGENCY,
+    year: str = SOURCE_YEAR,
+    aggregated: bool = False,
+    unnamed: bool = False,
 ) -> DataFrame:
     """Agency shares of net obligations over the whole table or per year (only agencies with rows).
 
@@ -190,13 +201,14 @@ def agency_shares(
     else:
         totals = sum_by(df, group + [agency], row_count=None)
     totals = totals.withColumn("grand_total", F.sum(TOTAL).over(Window.partitionBy(*group)))
-    return shares(totals, "grand_total", agency, group)
+    return shares(totals, "grand_total", agency, group, unnamed)
 
 
 def concentration(share_rows: DataFrame, ns: Sequence[int] = (1, 4, 10), group: Sequence[str] = ()) -> DataFrame:
     """CR-n: percent of the grand total held by the n largest named rows, one row per n (and group).
 
-    Built from rank-filtered sums of the already ranked share rows, so no pairs are formed.
+    Built from rank-filtered sums of the already ranked share rows, so no pairs are formed. Unnamed
+    rows, kept by ``shares(unnamed=True)``, only make sure that a group without named ones has its rows.
     """
     aggs = [
         F.coalesce(F.sum(F.when(F.col("rank") <= n, F.col(TOTAL))), _zero()).alias(f"__cr{n}") for n in ns
@@ -231,7 +243,10 @@ def high_spend_high_growth(period: DataFrame, q: float = 0.5, agency: str = AGEN
 def review_priority(
     period: DataFrame, vol: DataFrame, weights: Sequence[float] = (1.0, 1.0, 1.0), agency: str = AGENCY
 ) -> DataFrame:
-    """Weighted mean of percent ranks of total, period growth and volatility (nulls rank lowest)."""
+    """Weighted mean of percent ranks of total, period growth and volatility (nulls rank lowest).
+
+    The order goes by the weighted sum of whole ranks, in which equal scores are exactly equal.
+    """
     base = period.select(agency, TOTAL, "period_growth_pct").join(vol.select(agency, "volatility_pp"), agency, "left")
     measures = {
         "total_pr": F.round(F.col(TOTAL).cast("double"), 6),
@@ -244,9 +259,12 @@ def review_priority(
             F.percent_rank().over(Window.orderBy(expr.asc_nulls_first())).alias(name)
             for name, expr in measures.items()
         ],
+        sum(
+            w * F.rank().over(Window.orderBy(expr.asc_nulls_first())) for w, expr in zip(weights, measures.values())
+        ).alias("__ranks"),
     )
     w1, w2, w3 = (float(w) for w in weights)
     score = (w1 * F.col("total_pr") + w2 * F.col("growth_pr") + w3 * F.col("volatility_pr")) / F.lit(w1 + w2 + w3)
     ranked = ranked.withColumn("priority_score", score)
-    order = Window.orderBy(F.col("priority_score").desc(), F.col(agency).asc())
-    return ranked.withColumn("priority_rank", F.row_number().over(order).cast("int"))
+    order = Window.orderBy(F.col("__ranks").desc(), F.col(agency).asc())
+    return ranked.withColumn("priority_rank", F.row_number().over(order).cast("int")).drop("__ranks")

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
-
 
 def row_ordinal(
     df: DataFrame,
@@ -58,7 +56,7 @@ def row_ordinal(
         "__first",
     )
     cond = [F.col("__pid") == F.col("__spid")] + [F.col(g).eqNullSafe(F.col(f"__s_{g}")) for g in group]
-    joined = tagged.join(broadcast_if_small(stats), on=cond, how="inner")
+    joined = tagged.join(stats, on=cond, how="inner")
     ordinal = (F.col("__offset") + F.col("__local") - F.col("__first")).cast("long")
     return joined.select(*group, *order, ordinal.alias(name))
 
@@ -89,7 +87,7 @@ def exact_quantiles(
     )
     wanted = targets.select(*group, F.explode(F.array("__lo", "__hi")).alias("__pos")).distinct()
     ranked = row_ordinal(vals, group, [value], name="__pos")
-    wanted = broadcast_if_small(wanted.select(*[F.col(g).alias(f"__w_{g}") for g in group], F.col("__pos").alias("__wpos")))
+    wanted = wanted.select(*[F.col(g).alias(f"__w_{g}") for g in group], F.col("__pos").alias("__wpos"))
     cond = [F.col("__pos") == F.col("__wpos")] + [F.col(g).eqNullSafe(F.col(f"__w_{g}")) for g in group]
     picked = ranked.join(wanted, on=cond, how="inner").select(*group, "__pos", F.col(value).cast("double").alias("__v"))
     lo = picked.select(*[F.col(g).alias(f"__l_{g}") for g in group], F.col("__pos").alias("__lpos"), F.col("__v").alias("__lv"))

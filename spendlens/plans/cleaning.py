@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ..functions.text import trim_and_nullify
 from ..operators.clean import coerce_columns
 from ..operators.dedup import keep_first
-from ..operators.joins import broadcast_if_small
 from ..operators.ordinal import row_ordinal
 from ..schema import FULL_COLUMNS, KEPT_COLUMNS, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..sources.extracts import read_folders, read_harmonized
@@ -118,7 +117,7 @@ def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
         .drop("__n")
     )
     cond = [F.col(SOURCE_FILE) == F.col("__gfile"), F.col("__key").eqNullSafe(F.col("__gkey"))]
-    members = keyed.join(broadcast_if_small(groups), on=cond, how="inner").drop("__gfile", "__gkey", "__key")
+    members = keyed.join(groups, on=cond, how="inner").drop("__gfile", "__gkey", "__key")
     cleaned = coerce_columns(members, KEPT_COLUMNS)
     kept = cleaned.where(F.col(RECORD_ID) == F.col("kept_record_id")).select(
         F.col(RECORD_ID).alias("__kid"), *[F.col(c).alias(f"__k_{c}") for c in KEPT_COLUMNS]
@@ -131,11 +130,6 @@ def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
     return joined.select(RECORD_ID, SOURCE_FILE, KEY, "kept_record_id", same.alias("same_payload"))
 
 
-def cleaned_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cleaned rows of both extracts of ``data_dir``, before deduplication."""
-    return cleaned_rows(read_harmonized(spark, data_dir), read_folders(spark, data_dir))
-
-
 def clean_from_extracts(spark: SparkSession, data_dir: str, scope: str = "file") -> DataFrame:
     """The clean table of ``data_dir``'s extracts: the rows of the full master."""
     return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), scope)

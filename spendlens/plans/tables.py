@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.validate import compare_counts, validate_groups
@@ -60,14 +60,16 @@ def write_clean_table(spark: SparkSession, raw: DataFrame, clean: DataFrame, roo
     return table
 
 
-def write_year_tables(spark: SparkSession, year_rows: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the year partitions present in ``year_rows`` in ``root/years/full`` and ``root/years/lean``."""
-    write_partitioned(year_rows, f"{root}/years/full", dynamic=True)
-    full = read_full(spark, f"{root}/years/full")
-    years = [r[0] for r in year_rows.select(SOURCE_YEAR).distinct().collect()]
-    written = full.where(F.col(SOURCE_YEAR).isin(years))
-    write_partitioned(written.select(*LEAN_TABLE_COLUMNS), f"{root}/years/lean", dynamic=True)
-    return written, read_lean(spark, f"{root}/years/lean").where(F.col(SOURCE_YEAR).isin(years))
+def write_year_tables(spark: SparkSession, year_rows: DataFrame, root: str, year: int) -> tuple[DataFrame, DataFrame]:
+    """Replace ``year`` in ``root/years/full`` and ``root/years/lean``; without rows the year becomes empty."""
+
+    def write(rows: DataFrame, name: str) -> str:
+        rows.drop(SOURCE_YEAR).write.mode("overwrite").parquet(f"{root}/years/{name}/{SOURCE_YEAR}={year}")
+        return f"{root}/years/{name}"
+
+    full = read_full(spark, write(year_rows, "full")).where(F.col(SOURCE_YEAR) == year)
+    lean = read_lean(spark, write(full.select(*LEAN_TABLE_COLUMNS), "lean"))
+    return full, lean.where(F.col(SOURCE_YEAR) == year)
 
 
 def new_build_id() -> str:
@@ -90,6 +92,8 @@ def build_master(spark: SparkSession, clean: DataFrame, root: str) -> str:
     lean = read_lean(spark, f"{build}/lean")
     validate_groups(full, [SOURCE_YEAR]).write.mode("overwrite").parquet(f"{build}/reports/validate_years")
     compare_counts(full, lean, SOURCE_YEAR).write.mode("overwrite").parquet(f"{build}/reports/validate_master")
+    if not spark.read.parquet(f"{build}/reports/validate_master").where("NOT matches").isEmpty():
+        raise ValueError(f"full and lean master differ, {build} is not published")
     publish = spark.createDataFrame(
         [(build.rsplit("/", 1)[1], build, datetime.datetime.now(datetime.timezone.utc))],
         "build_id string, location string, published_at timestamp",
@@ -117,9 +121,18 @@ def append_to_master(batch: DataFrame, path: str) -> None:
 
 
 def export_csv(spark: SparkSession, df: DataFrame, path: str, schema=LEAN_SCHEMA) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as CSV and return the rows read back with ``schema``."""
-    write_csv(df, path)
-    return read_csv(spark, path, schema)
+    """Overwrite ``path`` with ``df`` as CSV and return the rows read back with ``schema``.
+
+    Fails if the rows read back differ from those written, in number or in the sum of their hashes.
+    """
+    hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("hashes")
+    written = Observation()
+    write_csv(df.observe(written, F.count(F.lit(1)).alias("rows"), hashes), path)
+    back = read_csv(spark, path, schema)
+    found = back.select(*df.columns).agg(F.count(F.lit(1)).alias("rows"), hashes).first().asDict()
+    if found != written.get:
+        raise ValueError(f"{path} reads back as {found}, but {written.get} was written")
+    return back
 
 
 __all__ = [

@@ -7,7 +7,7 @@ Dates are yyyy-MM-dd, timestamps UTC with microseconds, decimals plain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +27,16 @@ _COMMON = {
 }
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""', "quoteAll": "false"}
 # A quoted empty field is read as this marker and mapped back to "", so it stays apart from
-# null (an unquoted empty field); a text value made of exactly this one character would
-# therefore also come back as "".
+# null (an unquoted empty field). Texts made of this character alone are written with one more.
 EMPTY_MARKER = "\u0000"
 READ_OPTIONS = {**_COMMON, "multiLine": "true", "nullValue": "", "emptyValue": EMPTY_MARKER, "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder with one header per part file (one part when ``single_file``)."""
-    out = df.coalesce(1) if single_file else df
+    marked = {c: F.when(_only_markers(c), F.concat(c, F.lit(EMPTY_MARKER))).otherwise(F.col(c)) for c in _text_columns(df)}
+    out = df.withColumns(marked)
+    out = out.coalesce(1) if single_file else out
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
@@ -46,8 +47,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:
-    text = [n for n, t in df.dtypes if t == "string"]
-    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)) for c in text})
+    return df.withColumns({c: F.when(_only_markers(c), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in _text_columns(df)})
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [n for n, t in df.dtypes if t == "string"]
+
+
+def _only_markers(name: str) -> Column:
+    return F.col(name).rlike(r"\A\x00+\z")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
-from ..operators.joins import broadcast_if_small
 
 
 def is_data_file(file_path="file_path", header_line="header_line"):
@@ -17,7 +16,7 @@ def is_data_file(file_path="file_path", header_line="header_line"):
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per (data file, header position): raw name and normalized snake-case column name.
 
-    Fails the job (``raise_error`` inside the plan, no driver round trip) when two names of one
+    Fails the job (``raise_error`` in a filter, which column pruning cannot remove) when two names of one
     file normalize to the same column name.
     """
     data = files.where(is_data_file()).select("file_path", "header_line")
@@ -27,11 +26,9 @@ def header_columns(files: DataFrame) -> DataFrame:
         normalize_name("raw_name").alias("column_name"),
     )
     dupes = F.count(F.lit(1)).over(Window.partitionBy("file_path", "column_name"))
-    checked = F.when(
-        dupes > 1,
-        F.raise_error(F.concat(F.lit("colliding column names in "), F.col("file_path"), F.lit(": "), F.col("column_name"))),
-    ).otherwise(F.col("column_name"))
-    return names.select("file_path", "position", "raw_name", checked.cast("string").alias("column_name"))
+    message = F.concat(F.lit("colliding column names in "), F.col("file_path"), F.lit(": "), F.col("column_name"))
+    unique = F.when(F.col("__same") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return names.withColumn("__same", dupes).where(unique).drop("__same")
 
 
 def _folder_years(folders: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def scan_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
     listed = files.join(_folder_years(folders), "folder_name", "inner").withColumn("is_data", is_data_file())
     headers = listed.where("is_data").select("header_line").distinct()
     groups = headers.select("header_line", F.dense_rank().over(Window.orderBy("header_line")).cast("int").alias("header_group"))
-    out = listed.join(broadcast_if_small(groups), "header_line", "left")
+    out = listed.join(groups, "header_line", "left")
     return out.select(
         "file_path", "folder_name", "fiscal_year", "header_line", "is_data",
         F.when(F.col("is_data"), F.col("header_group")).alias("header_group"),

@@ -14,6 +14,8 @@ def test_round_trip(spark):
         (4, "  pad  ", decimal.Decimal("0"), None, None),
         (5, "end\\", None, None, None),
         (6, '""', None, None, None),
+        (7, "\0", None, None, None),
+        (8, "\0\0", None, None, None),
     ]
     df = spark.createDataFrame(rows, "id long, t string, m decimal(20,2), d date, ts timestamp")
     path = tempfile.mkdtemp(prefix="spendlens-csv-") + "/out"

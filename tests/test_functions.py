@@ -80,3 +80,9 @@ def test_fiscal_year_and_growth(spark):
     rows = df.select(fiscal_year("d").alias("fy"), growth_pct(F.col("a"), F.col("b")).alias("g")).collect()
     assert [r.fy for r in rows] == [2021, 2021, None]
     assert rows[0].g == 10.0 and rows[1].g is None and rows[2].g is None
+
+
+def test_whole_numbers_are_judged_by_their_digits(spark):
+    texts = {"2021.0": 2021, "20210e-1": 2021, "1.5e1": 15, "0e-400": 0, "1e-400": None, "2021.0000000000000000001": None, "1e99999999999": None, "-3.": -3}
+    df = spark.createDataFrame([(t,) for t in texts], "n string")
+    assert {r.n: r.v for r in df.select("n", parse_integer("n").alias("v")).collect()} == texts

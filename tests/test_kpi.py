@@ -133,3 +133,20 @@ def test_bucketed_top_n_equals_single_stage(spark):
     one = sorted(top_n_per_group(df, ["y"], "name", 10).collect())
     two = sorted(top_n_per_group_bucketed(df, ["y"], "name", 10, buckets=7).collect())
     assert one == two and len(one) == 20
+
+
+def test_tied_priorities_go_by_name(spark):
+    # Each agency has the three ranks in another order, so all scores are equal.
+    rows = [("c", 1, 2.0, 3.0), ("b", 2, 3.0, 1.0), ("a", 3, 1.0, 2.0), ("z", 0, 0.0, 0.0), ("y", 9, 9.0, 9.0), ("x", 8, 8.0, 8.0), ("w", 7, 7.0, 7.0)]
+    period = spark.createDataFrame([r[:3] for r in rows], "awarding_agency_name string, total_obligation long, period_growth_pct double")
+    volatility = spark.createDataFrame([(r[0], r[3]) for r in rows], "awarding_agency_name string, volatility_pp double")
+    ranked = kpi.review_priority(period, volatility).orderBy("priority_rank").collect()
+    assert [r.awarding_agency_name for r in ranked] == ["y", "x", "w", "a", "b", "c", "z"]
+
+
+def test_concentration_without_named_agencies(spark):
+    rows = [(None, 2021, "5.00"), ("a", 2022, "3.00"), (None, 2022, "1.00")]
+    df = spark.createDataFrame(rows, "awarding_agency_name string, source_fiscal_year int, a string")
+    df = df.selectExpr("awarding_agency_name", "source_fiscal_year", "cast(a as decimal(20,2)) federal_action_obligation")
+    found = kpi.concentration(kpi.agency_shares(df, by_year=True, unnamed=True), (1, 4), ["source_fiscal_year"])
+    assert sorted(tuple(r) for r in found.collect()) == [(2021, 1, 0.0), (2021, 4, 0.0), (2022, 1, 75.0), (2022, 4, 75.0)]
