@@ -46,7 +46,9 @@ def crowd_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Per document and block, one link to each other component is enough and returned.
     """
     least = members.groupBy("band").agg(F.min("id").alias("b"))
-    crowds = connected_components(members.join(least, "band").select(F.col("id").alias("a"), "b"))
+    ends = members.join(least, "band").groupBy("id").agg(F.collect_set("b").alias("ends"))
+    links = ends.select(F.explode(F.array_append("ends", F.col("id"))).alias("a"), F.array_min("ends").alias("b"))
+    crowds = connected_components(links)
     crowds = crowds.withColumnRenamed("component", "crowd")
     docs = members.select("id", "n_shingles", "component").distinct().join(crowds, "id")
     parts = docs.groupBy("crowd", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))

@@ -29,6 +29,8 @@ MISS = 1e-7
 BASE, RATE = 1.001, 20.0
 #: Standard errors by which an estimate may lie below the threshold of a pair that is still confirmed.
 SLACK = 6
+#: Bits that mark the documents with a candidate partner (1 MB).
+MARKS = 1 << 23
 #: Members of a band up to which all of its pairs are listed.
 CROWD = 20
 #: Words hashed at a time.
@@ -148,6 +150,18 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("id", of("text").alias("shingles"))
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id may be in ``wanted``, so that few other texts are shuffled to find out.
+
+    A bitmap of hashed ids decides. It has MARKS bits at any corpus size; when most of them are set, it
+    lets most rows pass.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.floor(spot / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    marks = wanted.groupBy(word).agg(F.bit_or(bit).alias("marks"))
+    return docs.withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0).drop("word", "marks")
+
+
 def _confirmed(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int, registers: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity; estimates far below it spare the comparison."""
     slack = SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / registers)
@@ -187,7 +201,8 @@ def near_duplicate_groups(
     shared = keys.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least != most")
     members = keys.join(shared.select("band"), "band").checkpoint()
     grouped = members.select("id").distinct()
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(grouped, "id", "left_semi")
+    texts = _marked(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), grouped)
+    texts = texts.join(grouped, "id", "left_semi")
     sets = _sets(texts, words).dropDuplicates(["id"]).checkpoint()
     profiles_of = single.select("id", "n_shingles", "registers").join(grouped, "id", "left_semi").checkpoint()
 
