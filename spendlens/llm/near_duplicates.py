@@ -177,6 +177,17 @@ def _confirmed(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, percent:
     return compared.where(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (id, component) after new links (a, b), which tie whole components together."""
+    for end in "ab":
+        own = groups.select(F.col("id").alias(end), "component")
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    tied = connected_components(links)
+    moved = groups.join(tied.toDF("component", "new"), "component", "left")
+    moved = moved.select("id", F.coalesce("new", "component").alias("component"))
+    return moved.union(tied.join(groups, "id", "left_anti"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -218,21 +229,20 @@ def near_duplicate_groups(
         left = open_.agg(F.coalesce(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2), F.lit(0.0))).first()[0]
         tagged = tagged.join(open_.select("band", "all"), "band")
         done = left <= n_members or left > before / 2
-        links = groups.toDF("a", "b")
         partner = [F.col("id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n")]
         if done:
             few = tagged.where(F.col("all") <= CROWD)
             pairs = few.withColumnRenamed("id", "a").join(few.select("band", *partner), "band").where("component < other")
             pairs = pairs.where(similar)
-            links = links.union(crowd_links(tagged.where(F.col("all") > CROWD), sets, percent))
+            crowded = crowd_links(tagged.where(F.col("all") > CROWD), sets, percent)
         else:
             order = F.xxhash64("id", "band", F.lit(round_)).alias("order")
             pivots = tagged.groupBy("band").agg(F.min(F.struct(order, *partner)).alias("pivot")).select("band", "pivot.*")
             pairs = tagged.withColumnRenamed("id", "a").join(pivots, "band").where("component != other")
             pairs = pairs.where(similar).groupBy("a").agg(F.min_by("b", "order").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = links.union(_confirmed(pairs, profiles_of, sets, percent, bands * ROWS)).checkpoint()
-        groups = connected_components(links)
+        links = _confirmed(pairs, profiles_of, sets, percent, bands * ROWS)
+        groups = _merged(groups, links.union(crowded) if done else links).checkpoint()
         round_, before = round_ + 1, left
 
     named = first.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
