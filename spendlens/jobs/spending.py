@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.fiscal import net_sum
+from ..functions.fiscal import fiscal_year, net_sum
 from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group, top_n_per_group_bucketed
-from ..operators.ordinal import row_ordinal
+from ..operators.ordinal import exact_quantiles, row_ordinal
 from ..plans.master import master
 from ..schema import (
+    ACTION_DATE,
     AGENCY,
     AMOUNT,
     AWARD_KEY,
+    KEY,
     PLACE_STATE_CODE,
     PLACE_STATE_NAME,
     RECIPIENT,
+    RECORD_ID,
     SET_ASIDE,
     SOURCE_YEAR,
     SUB_AGENCY,
@@ -197,6 +200,7 @@ def award_modification_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_award.join(ranks, AWARD_KEY).select(
         (F.col("__pos") + 1).cast("bigint").alias("rank"),
         AWARD_KEY,
+    KEY,
         "base_obligation",
         "modification_obligation",
         "modification_rows",
@@ -220,3 +224,38 @@ def funding_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = sum_by(rows, [funder, AGENCY, SOURCE_YEAR])
     share = _share_within(flows, [funder, SOURCE_YEAR])
     return flows.select(funder, AGENCY, SOURCE_YEAR, TOTAL, "row_count", share.alias("share_of_funder_pct"))
+
+
+def recipient_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net obligations and rows per year, recipient state and state of performance (nulls are values)."""
+    flows = sum_by(master(spark, data_dir), [SOURCE_YEAR, "recipient_state_name", PLACE_STATE_NAME])
+    return flows.withColumn("out_of_state", F.col("recipient_state_name") != F.col(PLACE_STATE_NAME))
+
+
+def year_end_surge(spark: SparkSession, data_dir: str, last_month: int = 9) -> DataFrame:
+    """Each agency's obligations by fiscal year of action, and the percent made in the year's last month."""
+    rows = master(spark, data_dir).where(F.col(AGENCY).isNotNull() & F.col(ACTION_DATE).isNotNull())
+    late = F.when(F.month(ACTION_DATE) == last_month, F.col(AMOUNT))
+    sums = rows.groupBy(AGENCY, fiscal_year(ACTION_DATE, last_month + 1).alias("action_fy")).agg(
+        net_sum(AMOUNT).alias(TOTAL), net_sum(late).alias("september_obligation")
+    )
+    share = F.lit(100.0) * F.col("september_obligation").cast("double") / F.col(TOTAL).cast("double")
+    return sums.withColumn("september_pct", F.when(F.col(TOTAL) > 0, share))
+
+
+def unusual_transactions(spark: SparkSession, data_dir: str, spread: float = 1.5) -> DataFrame:
+    """Transactions far above the usual amounts of their product or service code.
+
+    Amounts are compared on a ratio scale: the limit lies ``spread`` times the ratio between the
+    code's quartiles (as a power) above the upper one. The needed columns are checkpointed once,
+    since the quartiles and the listing both read them.
+    """
+    code = "product_or_service_code"
+    rows = master(spark, data_dir).where((F.col(AMOUNT) > 0) & F.col(code).isNotNull())
+    rows = rows.select(RECORD_ID, KEY, AGENCY, RECIPIENT, code, AMOUNT).checkpoint()
+    quartiles = exact_quantiles(rows, [code], AMOUNT, [0.25, 0.75]).groupBy(code)
+    limits = quartiles.agg(F.min("quantile").alias("q1"), F.max("quantile").alias("q3"))
+    limits = limits.select(code, (F.col("q3") * F.pow(F.col("q3") / F.col("q1"), F.lit(spread))).alias("upper_limit"))
+    times = F.col(AMOUNT).cast("double") / F.col("upper_limit")
+    listed = rows.join(limits, code).where(F.col(AMOUNT).cast("double") > F.col("upper_limit"))
+    return listed.select(*rows.columns, "upper_limit", times.alias("times_limit"))

@@ -67,35 +67,36 @@ def exact_quantiles(
     """Exact quantiles of ``value`` per ``group`` by linear interpolation between closest ranks.
 
     For n non-null values sorted ascending, quantile p sits at position h = (n - 1) * p and is
-    v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). Positions come from
-    :func:`row_ordinal`, so no group is ever sorted inside one task. Returns group, ``prob``
-    and ``quantile`` (double).
+    v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). Returns group, ``prob`` and
+    ``quantile`` (double).
+
+    Equal values are counted first, so a value that fills most rows is one row from there on. The
+    distinct values are range-partitioned and checkpointed; running counts within each slice, plus
+    those of the group's earlier slices, give the value at any position.
     """
     group = list(group)
-    vals = df.where(F.col(value).isNotNull()).select(*group, value)
-    sizes = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
-    targets = sizes.select(
-        *group,
-        F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"),
-        "__n",
-    ).withColumn("__h", (F.col("__n") - 1).cast("double") * F.col("prob"))
-    targets = targets.select(
-        *group, "prob",
-        F.floor("__h").cast("long").alias("__lo"),
-        F.ceil("__h").cast("long").alias("__hi"),
-        (F.col("__h") - F.floor("__h")).alias("__frac"),
-    )
-    wanted = targets.select(*group, F.explode(F.array("__lo", "__hi")).alias("__pos")).distinct()
-    ranked = row_ordinal(vals, group, [value], name="__pos")
-    wanted = wanted.select(*[F.col(g).alias(f"__w_{g}") for g in group], F.col("__pos").alias("__wpos"))
-    cond = [F.col("__pos") == F.col("__wpos")] + [F.col(g).eqNullSafe(F.col(f"__w_{g}")) for g in group]
-    picked = ranked.join(wanted, on=cond, how="inner").select(*group, "__pos", F.col(value).cast("double").alias("__v"))
-    lo = picked.select(*[F.col(g).alias(f"__l_{g}") for g in group], F.col("__pos").alias("__lpos"), F.col("__v").alias("__lv"))
-    hi = picked.select(*[F.col(g).alias(f"__h_{g}") for g in group], F.col("__pos").alias("__hpos"), F.col("__v").alias("__hv"))
-    out = targets.join(
-        lo, [F.col(g).eqNullSafe(F.col(f"__l_{g}")) for g in group] + [F.col("__lo") == F.col("__lpos")]
-    ).join(
-        hi, [F.col(g).eqNullSafe(F.col(f"__h_{g}")) for g in group] + [F.col("__hi") == F.col("__hpos")]
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [*group, value]])
+    ranged = ranged.withColumn("__slice", F.spark_partition_id()).checkpoint()
+
+    slices = ranged.groupBy("__slice", *group).agg(F.sum("__n").alias("__held"))
+    whole = Window.partitionBy(*group)
+    slices = slices.select(
+        F.col("__slice").alias("__of"), *[F.col(g).alias(f"__of_{g}") for g in group],
+        (F.sum("__held").over(whole.orderBy("__slice")) - F.col("__held")).alias("__before"),
+        F.sum("__held").over(whole).alias("__all"),
     )
-    q = F.col("__lv") + F.col("__frac") * (F.col("__hv") - F.col("__lv"))
-    return out.select(*group, "prob", q.alias("quantile"))
+    within = F.sum("__n").over(Window.partitionBy("__slice", *group).orderBy(value))
+    same = [F.col("__slice") == F.col("__of")] + [F.col(g).eqNullSafe(F.col(f"__of_{g}")) for g in group]
+    ranked = ranged.withColumn("__within", within).join(slices, same)
+
+    def at(position):
+        return F.min(F.when(F.col("__before") + F.col("__within") > position, F.col(value))).cast("double")
+
+    picked = []
+    for p in map(float, probs):
+        h = (F.col("__all") - 1) * F.lit(p)
+        picked.append(F.struct(F.lit(p).alias("prob"), at(F.floor(h)).alias("lo"), at(F.ceil(h)).alias("hi"), F.max(h - F.floor(h)).alias("part")))
+    found = ranked.groupBy(*group).agg(F.array(*picked).alias("__q")).select(*group, F.inline("__q"))
+    return found.select(*group, "prob", (F.col("lo") + F.col("part") * (F.col("hi") - F.col("lo"))).alias("quantile"))

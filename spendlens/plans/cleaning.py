@@ -76,7 +76,12 @@ def clean_contracts(harmonized: DataFrame, folders: DataFrame, scope: str = "fil
     splits the input has, and skips the rows that are dropped. The result equals cleaning
     first: deduplication depends only on the file, year, cleaned key and record_id.
     """
-    keyed = tag_source_year(harmonized, folders).withColumn("__key", trim_and_nullify(KEY))
+    return clean_tagged(tag_source_year(harmonized, folders), scope)
+
+
+def clean_tagged(rows: DataFrame, scope: str = "file") -> DataFrame:
+    """:func:`clean_contracts` for raw rows that already carry their source fiscal year."""
+    keyed = rows.withColumn("__key", trim_and_nullify(KEY))
     survivors = keep_first(keyed, _scope_keys(scope, "__key"), [RECORD_ID]).drop("__key")
     return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
 

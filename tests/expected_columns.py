@@ -1,6 +1,31 @@
 """Column names and types every named query returns, in order."""
 
 EXPECTED_COLUMNS = {
+    "recipient_state_flows": [
+        ("source_fiscal_year", "int"),
+        ("recipient_state_name", "string"),
+        ("primary_place_of_performance_state_name", "string"),
+        ("total_obligation", "decimal(30,2)"),
+        ("row_count", "bigint"),
+        ("out_of_state", "boolean"),
+    ],
+    "unusual_transactions": [
+        ("record_id", "bigint"),
+        ("contract_transaction_unique_key", "string"),
+        ("awarding_agency_name", "string"),
+        ("recipient_name", "string"),
+        ("product_or_service_code", "string"),
+        ("federal_action_obligation", "decimal(20,2)"),
+        ("upper_limit", "double"),
+        ("times_limit", "double"),
+    ],
+    "year_end_surge": [
+        ("awarding_agency_name", "string"),
+        ("action_fy", "int"),
+        ("total_obligation", "decimal(30,2)"),
+        ("september_obligation", "decimal(30,2)"),
+        ("september_pct", "double"),
+    ],
     "absolute_change": [
         ("source_fiscal_year", "int"),
         ("total_obligation", "decimal(30,2)"),

@@ -108,3 +108,10 @@ def test_quarantine_matches_brute_force(spark, odd):
     brute = dropped_by_keep_first(cleaned_rows(raw, read_folders(spark, odd)), ["source_file", KEY], "record_id", KEPT_COLUMNS)
     cols = ["record_id", "source_file", KEY, "kept_record_id", "same_payload"]
     assert sorted(fast.select(*cols).collect()) == sorted(brute.select(*cols).collect())
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    rows = [("a", 0)] * 5000 + [("a", 10), ("a", None), (None, 1), (None, 2), ("b", 7), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(4)
+    found = {(r.g, r.prob): r.quantile for r in exact_quantiles(df, ["g"], "v", [0.5, 1.0]).collect()}
+    assert found == {("a", 0.5): 0, ("a", 1.0): 10, (None, 0.5): 1.5, (None, 1.0): 2, ("b", 0.5): 7, ("b", 1.0): 7}
