@@ -200,7 +200,6 @@ def award_modification_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_award.join(ranks, AWARD_KEY).select(
         (F.col("__pos") + 1).cast("bigint").alias("rank"),
         AWARD_KEY,
-    KEY,
         "base_obligation",
         "modification_obligation",
         "modification_rows",

@@ -8,11 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.jobs import kpis, quality, tables
+from spendlens.jobs import kpis, quality, spending, tables
 from spendlens.operators.validate import validate_groups
 from spendlens.plans.master import master
 from spendlens.plans.tables import read_full
-from spendlens.schema import AGENCY, AMOUNT, KEPT_COLUMNS, SOURCE_FILE, SOURCE_YEAR, STATED_YEAR
+from spendlens.schema import AGENCY, AMOUNT, AWARD_KEY, KEPT_COLUMNS, SOURCE_FILE, SOURCE_YEAR, STATED_YEAR
 from spendlens.session import table_location
 
 
@@ -118,3 +118,14 @@ def test_kpi_summary_agrees_with_single_kpis(spark, sf01):
         assert r["top_agency"] == leaders.get(year)
         for n in (1, 4, 10):
             assert r[f"cr{n}_pct"] == pytest.approx(cr[(year, n)])
+
+
+def test_awards_ranked_by_modifications(spark, sf001):
+    totals = {}
+    for r in _rows(spark, sf001):
+        if r[AWARD_KEY] is not None:
+            later = r["modification_number"] not in (None, "0")
+            totals[r[AWARD_KEY]] = totals.get(r[AWARD_KEY], Decimal(0)) + (r[AMOUNT] or Decimal(0)) * later
+    ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
+    got = spending.award_modification_growth(spark, sf001).orderBy("rank").collect()
+    assert [(r["rank"], r[AWARD_KEY], r["modification_obligation"]) for r in got] == [(i, *kv) for i, kv in enumerate(ranked, 1)]
