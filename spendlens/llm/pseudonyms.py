@@ -21,15 +21,21 @@ ROUNDS = 8
 LETTERS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-#: What is looked for, in order of preference.
+#: A date or IP address after a number, which is not part of that number.
+OTHER = r"""(?<![\w./-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]?\d/[0-3]?\d/(?:19|20)\d\d|[0-3]?\d\.[0-3]?\d\.(?:19|20)\d\d)(?!(?!T\d)[\w/-])
+    |(?<![\w./-])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"""
+#: What is looked for, in order of preference. A number takes in all groups of digits that follow each other.
 PATTERN = re.compile(
-    r"""(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,})
-    |(?P<secret>\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*["']?(?P<value>[^\s"']{6,})|\bAKIA[0-9A-Z]{16}\b)
-    |(?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-]))
-    |(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))
-    |(?P<number>(?<![\w.])\+?\(?\d(?:[ ().-]{0,2}\d){8,18}(?!\w|\.\d))""",
+    rf"""(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}})
+    |(?P<secret>\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*["']?(?P<value>[^\s"']{{6,}})|\bAKIA[0-9A-Z]{{16}}\b)
+    |(?P<date>(?<![\w./-])(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{1,2}}/\d{{1,2}}/\d{{4}}|\d{{1,2}}\.\d{{1,2}}\.\d{{4}})(?!(?!T\d)[\w/-]))
+    |(?P<ip>(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\w|\.\d))
+    |(?P<number>(?<![\w.])\+?\(?\d(?:[ ().-]{{0,2}}(?!{OTHER})\d){{8,}}(?!\w|\.\d))""",
     re.VERBOSE | re.IGNORECASE | re.ASCII,
 )
+#: How the digits of cards are usually grouped, and how phone numbers that stand beside other numbers are written.
+CARD = re.compile(r"\d+|(?:\d{4}[ -]){3,4}\d{1,4}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+PHONE = re.compile(r"[+(].*|0\d.*|(?!\d+\.\d+$)[^ ]*|\d{3} \d{3}[ -]\d{4}")
 #: Every pattern needs one of these.
 HINT = re.compile(r"\d|@|[=:]")
 
@@ -82,21 +88,63 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def _number(text: str, key: bytes) -> str | None:
-    """Card numbers keep a valid check digit, phone numbers their country code; others stay as they are."""
+def _is_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _is_phone(text: str, digits: str) -> bool:
+    return 9 <= len(digits) <= 15 and (text[0] in "+(" or re.search(r"\d[ ().-]+\d", text) is not None)
+
+
+def _number(text: str, key: bytes) -> str:
+    """Card numbers keep a valid check digit, phone numbers their country code."""
     digits = re.sub(r"\D", "", text)
-    if 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1]:
+    if _is_card(digits):
         new = _spell(digits[:-1], key, "card", (DIGITS,))
         new += luhn_digit(new)
-    elif 9 <= len(digits) <= 15 and (text[0] in "+(" or re.search(r"\d[ ().-]+\d", text)):
+    else:
         country = len(re.match(r"\+?(\d{0,3})", text)[1]) if text[0] == "+" else 0
         new = digits[:country] + _spell(digits[country:], key, "phone", (DIGITS,))
-    else:
-        return None
     rest = iter(new)
     return re.sub(r"\d", lambda _: next(rest), text)
 
 
+def _numbers(text: str, key: bytes) -> tuple[str, int]:
+    """Groups of digits with the card and phone numbers among them replaced, and how many those are.
+
+    Numbers may follow each other, as a card's number and its expiry date do. Of all ways to tell them
+    apart the one that leaves the fewest digits over counts, where usual groupings of cards weigh more.
+    """
+    groups = [m.span() for m in re.finditer(r"\+?\(?\d+", text)]
+    worth, ends = [0] * (len(groups) + 1), [0] * len(groups)
+    for i in reversed(range(len(groups))):
+        worth[i], start, digits = worth[i + 1], groups[i][0], ""
+        for j in range(i, len(groups)):
+            end = groups[j][1]
+            digits += text[groups[j][0] : end].lstrip("+(")
+            if len(digits) > 19:
+                break
+            run = text[start:end]
+            if _is_card(digits):
+                own = len(digits) * (3 if CARD.fullmatch(run) else 2)
+            elif _is_phone(run, digits) and (
+                len(run) == len(text) or PHONE.fullmatch(run) and not {text[start - 1 : start], text[end : end + 1]} & {"-", "."}
+            ):
+                own = len(digits) * 2
+            else:
+                continue
+            if own + worth[j + 1] > worth[i]:
+                worth[i], ends[i] = own + worth[j + 1], j + 1
+    out, at, i, count = [], 0, 0, 0
+    while i < len(groups):
+        if ends[i]:
+            start, end = groups[i][0], groups[ends[i] - 1][1]
+            out += [text[at:start], _number(text[start:end], key)]
+            at, count = end, count + 1
+        i = ends[i] or i + 1
+    return "".join(out) + text[at:], count
+
+
 def _date(text: str, key: bytes) -> str | None:
     """Another day from 1900 to 2099; day and month stand in the order that makes the date valid, day first."""
     parts = re.split(r"\D", text)
@@ -125,7 +173,7 @@ def _ip(text: str, key: bytes) -> str | None:
 
 
 def _replace(match: re.Match, key: bytes) -> str | None:
-    found, kind = match[0], next(k for k in ("email", "secret", "date", "ip", "number") if match[k])
+    found, kind = match[0], next(k for k in ("email", "secret", "date", "ip") if match[k])
     if kind == "email":
         name, domain = found.split("@")
         host, dot, top = domain.rpartition(".")
@@ -135,7 +183,7 @@ def _replace(match: re.Match, key: bytes) -> str | None:
         alphabets = (HEX,) if re.fullmatch(r"[0-9a-f]+", value) else (LETTERS, LETTERS.upper(), DIGITS)
         new = _spell(value, key, "secret", alphabets) if match["value"] else "AKIA" + _spell(value[4:], key, "secret", alphabets)
         return found[: len(found) - len(value)] + new
-    return {"date": _date, "ip": _ip, "number": _number}[kind](found, key)
+    return {"date": _date, "ip": _ip}[kind](found, key)
 
 
 def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
@@ -146,6 +194,10 @@ def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
 
     def new(match: re.Match) -> str:
         nonlocal count
+        if match["number"]:
+            out, found = _numbers(match[0], key)
+            count += found
+            return out
         out = _replace(match, key)
         count += out is not None
         return match[0] if out is None else out

@@ -34,6 +34,34 @@ def test_invalid_values_stay():
     assert pseudonymised(text, KEY) == (text, 0)
 
 
+def test_numbers_beside_other_numbers():
+    # All values are made up.
+    card, phone, day = "4111 1111 1111 1111", "212-555-0199", "1990-01-02"
+    new = {value: pseudonymised(value, KEY)[0] for value in (card, phone, day, "31/12/1999", "10.0.0.1", "(212) 555-0199")}
+    assert all(old != value for old, value in new.items())
+    for text, count in {
+        f"{card} 123": 1,
+        f"{card} 12/27": 1,
+        f"12 {card}": 1,
+        f"{card} {card} 123": 2,
+        f"{card} {phone}": 2,
+        f"{phone} {phone}": 2,
+        f"{card} 31/12/1999": 2,
+        f"{phone} {day}": 2,
+        f"{card} 10.0.0.1 {day}": 3,
+        f"(212) 555-0199 {card}": 2,
+        f"{day}T10:00": 1,
+        f"{day}T10:00:00Z {card} 99": 2,
+        "4111 1111 1111 1112": 0,
+        "4111-1111-1111-1112 12/27": 0,
+        f"{day}Tuesday": 0,
+    }.items():
+        wanted = text
+        for old, value in new.items() if count else ():
+            wanted = wanted.replace(old, value)
+        assert pseudonymised(text, KEY) == (wanted, count)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "10.1.2.3 " * 20_000, 5), (3, "10.1.2.3 " * 20_000, 5), (4, "plain", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
