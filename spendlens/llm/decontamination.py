@@ -1,7 +1,8 @@
 """Benchmark decontamination: SimHash fingerprints of item-sized windows, confirmed on their shingles.
 
-A window is fingerprinted where a document holds a run of words that some benchmark item also holds:
-a window without any such run cannot resemble an item. Fingerprints are cut into one block more than
+Windows are fingerprinted where a document holds enough of the runs of words of some benchmark item.
+Each shared run puts the item's start at some word; the most similar window starts at one of these or
+between two of them, as words may have been put in or left out. Fingerprints are cut into one block more than
 the bits that may differ, so two of them within that distance agree in at least one whole block.
 """
 
@@ -74,12 +75,21 @@ def benchmark_passages(
     sizes = [r[0] for r in items.select("size").distinct().collect()]
     texts = docs.select(F.col(id).alias("id"), words_of(F.col(text)).alias("words"))
 
-    spots = items.select("size", F.size("words").alias("n_words"), F.posexplode("runs").alias("offset", "run")).distinct()
+    spots = items.select(
+        "size", F.size("words").alias("n_words"), F.xxhash64("words").alias("passage"), F.size("runs").alias("n_runs"),
+        F.posexplode("runs").alias("offset", "run"),
+    ).distinct()
     windows = None
     for size in sizes:
         runs = texts.select("id", F.posexplode(_runs("words", str(size))).alias("at", "run"))
         own = spots.where(F.col("size") == size).drop("size")
-        found = runs.join(F.broadcast(own), "run").select("id", (F.col("at") - F.col("offset")).alias("at"), "n_words")
+        found = runs.join(F.broadcast(own), "run").groupBy("id", "passage", "n_words", "n_runs")
+        found = found.agg(F.array_sort(F.collect_set(F.col("at") - F.col("offset"))).alias("starts"), F.size(F.collect_set("at")).alias("shared"))
+        found = found.where(F.col("shared") * 100 >= F.col("n_runs") * percent)
+        # Starts further apart than this come from runs that no window holds together.
+        last = "if(get(starts, i + 1) - s < 2 * n_words, get(starts, i + 1) - 1, s)"
+        between = f"flatten(transform(starts, (s, i) -> sequence(s, {last})))"
+        found = found.select("id", F.explode(F.expr(between)).alias("at"), "n_words")
         windows = found if windows is None else windows.union(found)
     if windows is None:
         windows = texts.select("id", F.lit(0).alias("at"), F.lit(0).alias("n_words")).limit(0)

@@ -41,6 +41,27 @@ def test_windows_equal_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in found} == wanted and 60 < len(wanted) < 150
 
 
+def test_words_put_in_and_left_out(spark):
+    random.seed(12)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    items = {i: random.sample(vocabulary, 59) for i in range(20)}
+    docs = {}
+    for i in range(120):
+        copy = list(items[i % 20])
+        if i < 20:
+            copy = copy[1:30] + ["new", "words"] + copy[30:-1]
+        for _ in range(i // 20):
+            at = random.randrange(len(copy))
+            copy[at : at + random.randint(0, 2)] = random.choices(vocabulary, k=random.randint(0, 2))
+        docs[i] = " ".join(random.choices(vocabulary, k=30) + copy + random.choices(vocabulary, k=30))
+    found = benchmark_passages(
+        spark.createDataFrame([(i, t, "", 0) for i, t in docs.items()], DOCS),
+        spark.createDataFrame([(i, " ".join(w), 0) for i, w in items.items()], ITEMS),
+    ).collect()
+    wanted = {(d, i) for d, t in docs.items() for i, w in items.items() if brute_force(t, " ".join(w))}
+    assert {(r.doc_id, r.item_id) for r in found} == wanted and {(i, i) for i in range(20)} <= wanted
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, "yes, NO"), (3, "yes, NO"), (4, "word " * 50_000), (5, "It is: one two three four five!"), (None, "yes no")]
     items = [(1, None), (2, ""), (3, "Yes no"), (3, "Yes no"), (4, "one two three four five")]
