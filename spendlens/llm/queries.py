@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_passages
+from .fill_in_middle import fill_in_middle, restored
 from .languages import language_column, learn_languages
 from .main_text import extract_main_text
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_groups
 from .pseudonyms import pseudonymise
+from .simhash import simhash_groups
 
 #: Session setting with the secret key of all pseudonyms, in hexadecimal digits.
 KEY_SETTING = "spendlens.pseudonym.key"
@@ -66,3 +68,24 @@ def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn so that languages, and the sources within each, have their shares of the words."""
     return mix_sources(_documents(spark, data_dir), ["lang", "source"], LANGUAGE_WEIGHTS, MIX_SHARE)
+
+
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints of four-word runs are nearly equal."""
+    groups = simhash_groups(_documents(spark, data_dir))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with hashes of the example and of its text."""
+    docs = _documents(spark, data_dir).select("doc_id", fill_in_middle(F.col("doc_id"), F.col("text")).alias("made"))
+    output = F.col("output").cast("string")
+    return docs.select("doc_id", "made.*").select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(output, F.col("form")), 256).alias("restored_sha256"),
+    )
