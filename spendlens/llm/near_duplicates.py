@@ -213,7 +213,8 @@ def near_duplicate_groups(
     members = keys.join(shared.select("band"), "band").checkpoint()
     grouped = members.select("id").distinct()
     texts = _marked(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), grouped)
-    texts = texts.join(grouped, "id", "left_semi")
+    # Not a semi join: the optimizer would move that below the bitmap and shuffle all texts.
+    texts = texts.join(grouped, "id")
     sets = _sets(texts, words).dropDuplicates(["id"]).checkpoint()
     profiles_of = single.select("id", "n_shingles", "registers").join(grouped, "id", "left_semi").checkpoint()
 
