@@ -1,7 +1,7 @@
 """Language identification with Bloom filters that hold the n-grams of all languages at once.
 
 The filters are bit-sliced: slot s of one array holds, as a bitmask, the languages whose filter has
-bit s set. Looking up an n-gram therefore yields every language that contains it, at the cost of a
+bit s set; every 64 languages take one array. Looking up an n-gram therefore yields every language that contains it, at the cost of a
 single filter. A text's language is the one that contains most of its n-grams, after subtracting the
 hits that its filter gives by chance.
 """
@@ -32,7 +32,7 @@ WORDS = regex.compile(r"\p{L}+")
 
 @dataclass
 class LanguageFilters:
-    """``slots`` of language bitmasks, the languages by bit, and each filter's chance of a false hit."""
+    """``slots`` of language bitmasks, a row for every 64 languages, and each filter's chance of a false hit."""
 
     languages: list[str]
     slots: np.ndarray
@@ -62,8 +62,8 @@ def _spots(grams: np.ndarray) -> Iterator[np.ndarray]:
 def learn_languages(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageFilters:
     """Filters of the languages in ``labelled``, from at most SAMPLE documents of each.
 
-    The sample is the same for the same rows. Rows with a null language or text are left out; up to 64 languages are
-    told apart. Without labelled rows there are no languages, and every text is undetermined.
+    The sample is the same for the same rows. Rows with a null language or text are left out. Without
+    labelled rows there are no languages, and every text is undetermined.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = Window.partitionBy(lang).orderBy(F.xxhash64(id), id)
@@ -73,14 +73,12 @@ def learn_languages(labelled: DataFrame, id: str = "doc_id", text: str = "text",
     for row in rows:
         seen.setdefault(row[lang], []).append(np.unique(_grams(_letters(row[text]))))
     languages = sorted(seen)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a bitmask holds 64")
-    slots = np.zeros(SLOTS, dtype=U64)
-    for bit, language in enumerate(languages):
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), dtype=U64)
+    for i, language in enumerate(languages):
         grams, counts = np.unique(np.concatenate(seen[language]), return_counts=True)
         for spots in _spots(grams[counts >= COMMON * len(seen[language])]):
-            np.bitwise_or.at(slots, spots, U64(1 << bit))
-    fill = np.array([((slots >> U64(bit)) & U64(1)).mean() for bit in range(len(languages))])
+            np.bitwise_or.at(slots[i // 64], spots, U64(1 << i % 64))
+    fill = np.array([((slots[i // 64] >> U64(i % 64)) & U64(1)).mean() for i in range(len(languages))])
     return LanguageFilters(languages, slots, fill**HASHES)
 
 
@@ -97,12 +95,12 @@ def identify(texts: list[str | None], filters: LanguageFilters) -> list[tuple[st
         return found
     grams = [_grams(np.pad(letters[i], (0, max(0, GRAM - len(letters[i]))), constant_values=32)) for i in full]
     sizes = np.array([len(g) for g in grams])
-    hits = np.full(sizes.sum(), ~U64(0))
+    hits = np.full((len(filters.slots), sizes.sum()), ~U64(0))
     for spots in _spots(np.concatenate(grams)):
-        hits &= filters.slots[spots]
+        hits &= filters.slots[:, spots]
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    bits = range(len(filters.languages))
-    counts = np.stack([np.add.reduceat((hits >> U64(b)) & U64(1), starts).astype(float) for b in bits], axis=1)
+    bits = ((hits[i // 64] >> U64(i % 64)) & U64(1) for i in range(len(filters.languages)))
+    counts = np.stack([np.add.reduceat(b, starts).astype(float) for b in bits], axis=1)
     shares = np.clip((counts / sizes[:, None] - filters.chance) / (1 - filters.chance), 0, 1)
     for i, row in zip(full, shares):
         found[i] = (filters.languages[int(row.argmax())], float(row.max()))
@@ -119,4 +117,5 @@ def language_column(text: Column, filters: LanguageFilters) -> Column:
             out += identify(list(texts[part]), filters)
         return pd.DataFrame(out, columns=["lang", "score"])
 
-    return of(text)
+    # Marked so that a filter on the result is not moved below it, which would identify each text twice.
+    return of.asNondeterministic()(text)

@@ -39,3 +39,12 @@ def test_nothing_learned(spark):
     empty = spark.createDataFrame([], SCHEMA)
     found = spark.createDataFrame([("text",)], "text string").select(language_column(F.col("text"), learn_languages(empty)))
     assert found.first()[0].lang == "und"
+
+
+def test_more_than_64_languages(spark):
+    letters = [chr(0x4E00 + i) for i in range(600)]
+    rows = [(i, " ".join(letters[i % 100 * 6 : i % 100 * 6 + 6]) * 3, f"l{i % 100:02}", 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    filters = learn_languages(docs)
+    assert len(filters.languages) == 100
+    assert docs.select("lang", language_column(F.col("text"), filters).alias("f")).where("lang != f.lang").count() == 0
