@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.kpi import with_subtotals
+from ..plans import ledger
 from ..plans.cleaning import clean_tagged
+from ..plans.master import master
 from ..plans.tables import write_clean_table
 from ..schema import KEPT_COLUMNS, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..session import table_location
@@ -23,3 +26,30 @@ def clean_delivered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_staged(spark, f"{root}/staged").withColumnRenamed("row_number", RECORD_ID)
     table = write_clean_table(spark, raw, clean_tagged(raw), root)
     return table.withColumnRenamed(RECORD_ID, "row_number").select(SOURCE_FILE, "row_number", *KEPT_COLUMNS, SOURCE_YEAR)
+
+
+def _updated(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Ledger versions of the extracts alone and with the delivery taken in."""
+    root = table_location(spark, "ledger", data_dir)
+    before = ledger.open_ledger(spark, f"{root}/extracts", master(spark, data_dir))
+    return before, ledger.apply_delivery(spark, before, clean_delivered_csv(spark, data_dir), f"{root}/updated")
+
+
+def apply_delivery_to_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master brought up to date with a delivery: each transaction once, with its latest values."""
+    return ledger.read_master(spark, _updated(spark, data_dir)[1])
+
+
+def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivery revises each agency's yearly obligations, and the transactions it adds or corrects."""
+    return ledger.revisions(spark, *_updated(spark, data_dir))
+
+
+def current_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's totals, kept current while one delivery per fiscal year arrives after another."""
+    root = table_location(spark, "dashboard", data_dir)
+    version = ledger.open_ledger(spark, root, master(spark, data_dir))
+    delivered = clean_delivered_csv(spark, data_dir)
+    for (year,) in delivered.select(SOURCE_YEAR).distinct().orderBy(SOURCE_YEAR).collect():
+        version = ledger.apply_delivery(spark, version, delivered.where(delivered[SOURCE_YEAR].eqNullSafe(year)), root)
+    return with_subtotals(ledger.read_totals(spark, version))

@@ -179,17 +179,7 @@ def kpi_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net obligations and rows by agency and year with agency, year and grand subtotals."""
-    return (
-        kpi.agency_year_totals(master(spark, data_dir))
-        .cube(AGENCY, SOURCE_YEAR)
-        .agg(
-            F.grouping(AGENCY).cast("boolean").alias("agency_rollup"),
-            F.grouping(SOURCE_YEAR).cast("boolean").alias("year_rollup"),
-            F.sum(TOTAL).cast("decimal(30,2)").alias(TOTAL),
-            F.sum("row_count").alias("row_count"),
-        )
-        .select(AGENCY, SOURCE_YEAR, "agency_rollup", "year_rollup", TOTAL, "row_count")
-    )
+    return kpi.with_subtotals(kpi.agency_year_totals(master(spark, data_dir)))
 
 
 def sql_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.fiscal import fiscal_year, net_sum
 from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group, top_n_per_group_bucketed
+from ..operators.entities import name_entities
 from ..operators.ordinal import exact_quantiles, row_ordinal
 from ..plans.master import master
 from ..schema import (
@@ -18,6 +19,7 @@ from ..schema import (
     PLACE_STATE_CODE,
     PLACE_STATE_NAME,
     RECIPIENT,
+    RECIPIENT_ID,
     RECORD_ID,
     SET_ASIDE,
     SOURCE_YEAR,
@@ -258,3 +260,15 @@ def unusual_transactions(spark: SparkSession, data_dir: str, spread: float = 1.5
     times = F.col(AMOUNT).cast("double") / F.col("upper_limit")
     listed = rows.join(limits, code).where(F.col(AMOUNT).cast("double") > F.col("upper_limit"))
     return listed.select(*rows.columns, "upper_limit", times.alias("times_limit"))
+
+
+def recipient_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipient name: the vendor it belongs to, by shared identifiers or spelling, and both their obligations."""
+    rows = master(spark, data_dir, extra=[RECIPIENT_ID]).where(F.col(RECIPIENT).isNotNull())
+    sums = sum_by(rows, [RECIPIENT, RECIPIENT_ID], row_count=None).checkpoint()
+    names = sums.groupBy(RECIPIENT).agg(F.sum(TOTAL).cast("decimal(30,2)").alias(TOTAL))
+    names = names.join(name_entities(sums, RECIPIENT, RECIPIENT_ID), RECIPIENT)
+    entities = names.groupBy("entity_name").agg(
+        F.count("*").alias("name_count"), F.sum(TOTAL).cast("decimal(30,2)").alias("entity_obligation")
+    )
+    return names.join(entities, "entity_name").select(RECIPIENT, "entity_name", "name_count", TOTAL, "entity_obligation")

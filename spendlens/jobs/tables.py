@@ -1,7 +1,8 @@
 """Jobs that write the clean, year, master and export tables (named queries).
 
 Tables go to a stable folder under the session's shared ``spark.checkpoint.dir`` derived from
-the input folder, so reruns on the same input overwrite rather than pile up.
+the input folder, so reruns on the same input overwrite rather than pile up; of published masters
+the current one and the one before exist.
 """
 
 from __future__ import annotations
@@ -56,18 +57,18 @@ def consolidate_fiscal_year(spark: SparkSession, data_dir: str, year: int = 2024
     return full
 
 
+def _built(spark: SparkSession, data_dir: str) -> str:
+    return tables.build_master(spark, read_harmonized(spark, data_dir), master(spark, data_dir), _root(spark, data_dir))
+
+
 def build_master_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and publish the master (clean, full, lean, validations); returns the full master."""
-    root = _root(spark, data_dir)
-    build = tables.build_master(spark, master(spark, data_dir), root)
-    return tables.read_full(spark, f"{build}/full")
+    """Rebuild clean table, year tables and masters, validate and publish; returns the full master."""
+    return tables.read_full(spark, f"{_built(spark, data_dir)}/full")
 
 
 def build_master_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the master; returns the lean master (27 analysis columns + year)."""
-    root = _root(spark, data_dir)
-    build = tables.build_master(spark, master(spark, data_dir), root)
-    return tables.read_lean(spark, f"{build}/lean")
+    return tables.read_lean(spark, f"{_built(spark, data_dir)}/lean")
 
 
 def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,20 @@ def agency_year_totals(df: DataFrame, agency: str = AGENCY, year: str = SOURCE_Y
     return sum_by(df, [agency, year])
 
 
+def with_subtotals(totals: DataFrame, agency: str = AGENCY, year: str = SOURCE_YEAR) -> DataFrame:
+    """:func:`agency_year_totals` with subtotals per agency, per year and over all; two flags tell them apart."""
+    return (
+        totals.cube(agency, year)
+        .agg(
+            F.grouping(agency).cast("boolean").alias("agency_rollup"),
+            F.grouping(year).cast("boolean").alias("year_rollup"),
+            F.sum(TOTAL).cast("decimal(30,2)").alias(TOTAL),
+            F.sum("row_count").alias("row_count"),
+        )
+        .select(agency, year, "agency_rollup", "year_rollup", TOTAL, "row_count")
+    )
+
+
 def agency_year_frame(
     df: DataFrame, agency: str = AGENCY, year: str = SOURCE_YEAR, aggregated: bool = False
 ) -> DataFrame:

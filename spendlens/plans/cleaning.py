@@ -7,6 +7,8 @@ check) and keep-first deduplication. Only the deduplication shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,9 @@ def dedup_scope(rows: DataFrame, scope: str = "file") -> DataFrame:
     return keep_first(rows, _scope_keys(scope, KEY), [RECORD_ID])
 
 
-def clean_contracts(harmonized: DataFrame, folders: DataFrame, scope: str = "file") -> DataFrame:
+def clean_contracts(
+    harmonized: DataFrame, folders: DataFrame, scope: str = "file", extra: Sequence[str] = ()
+) -> DataFrame:
     """Typed, tagged and deduplicated transaction rows: the clean table.
 
     Only the key is cleaned before the deduplication shuffle; every other value is trimmed and
@@ -76,14 +80,17 @@ def clean_contracts(harmonized: DataFrame, folders: DataFrame, scope: str = "fil
     splits the input has, and skips the rows that are dropped. The result equals cleaning
     first: deduplication depends only on the file, year, cleaned key and record_id.
     """
-    return clean_tagged(tag_source_year(harmonized, folders), scope)
+    return clean_tagged(tag_source_year(harmonized, folders), scope, extra)
+
 
+def clean_tagged(rows: DataFrame, scope: str = "file", extra: Sequence[str] = ()) -> DataFrame:
+    """:func:`clean_contracts` for raw rows that already carry their source fiscal year.
 
-def clean_tagged(rows: DataFrame, scope: str = "file") -> DataFrame:
-    """:func:`clean_contracts` for raw rows that already carry their source fiscal year."""
+    ``extra`` text columns of the input are trimmed, nulled and returned as well.
+    """
     keyed = rows.withColumn("__key", trim_and_nullify(KEY))
     survivors = keep_first(keyed, _scope_keys(scope, "__key"), [RECORD_ID]).drop("__key")
-    return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
+    return coerce_columns(survivors, [*KEPT_COLUMNS, *extra]).select(*FULL_COLUMNS, *extra)
 
 
 def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_size: int) -> DataFrame:
@@ -135,6 +142,8 @@ def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
     return joined.select(RECORD_ID, SOURCE_FILE, KEY, "kept_record_id", same.alias("same_payload"))
 
 
-def clean_from_extracts(spark: SparkSession, data_dir: str, scope: str = "file") -> DataFrame:
+def clean_from_extracts(
+    spark: SparkSession, data_dir: str, scope: str = "file", extra: Sequence[str] = ()
+) -> DataFrame:
     """The clean table of ``data_dir``'s extracts: the rows of the full master."""
-    return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), scope)
+    return clean_contracts(read_harmonized(spark, data_dir, extra), read_folders(spark, data_dir), scope, extra)

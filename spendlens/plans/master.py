@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import LEAN_TABLE_COLUMNS
 from .cleaning import clean_from_extracts
 
 
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
+def master(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Rows of the full master: every file cleaned, first row per key kept within each file.
 
-    A lazy plan over the raw extracts; queries that only need a few columns read only those.
+    A lazy plan over the raw extracts; queries that only need a few columns read only those. ``extra``
+    names further columns of the extracts, which come back as cleaned text.
     """
-    return clean_from_extracts(spark, data_dir, scope="file")
+    return clean_from_extracts(spark, data_dir, scope="file", extra=extra)
 
 
 def lean(full: DataFrame) -> DataFrame:

@@ -1,28 +1,25 @@
-"""Written tables: the clean table, year tables, the versioned masters and exports.
+"""Written tables: the clean table, year tables, the published masters and exports.
 
 Layout under a table root (any shared filesystem or object store path):
 
-* ``clean``                      - clean table, partitioned by source_fiscal_year (overwritten per run)
-* ``years/full``, ``years/lean`` - year tables; one year's partition is replaced at a time
-* ``builds/<build_id>/...``      - one complete master build: full, lean and its validation reports
-* ``published``                  - append-only log of finished builds; readers take the newest
+* ``clean``, ``clean_report``    - clean table, partitioned by source_fiscal_year, and its rows per file
+* ``years/full``, ``years/lean`` - year tables; one year's partition can be replaced at a time
+* ``versions/...``, ``published`` - masters (full, lean, validation reports) and the log of published ones
 
-A master rebuild writes a new build folder and only then appends one row to ``published``, so
-readers switch from one complete build to the next and never see a half-written master; a
-build interrupted before publishing is simply ignored and the rerun produces the same rows.
+A master rebuild runs all steps in order and publishes the new master last, so readers switch from one
+whole master to the next. A run that stops before that leaves the published one, and a rerun gives
+the same rows.
 """
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.validate import compare_counts, validate_groups
 from ..schema import CLEAN_SCHEMA, FULL_COLUMNS, LEAN_SCHEMA, LEAN_TABLE_COLUMNS, SOURCE_FILE, SOURCE_YEAR
 from ..sources.csv_io import read_csv, write_csv
+from .versions import publish
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
@@ -72,42 +69,32 @@ def write_year_tables(spark: SparkSession, year_rows: DataFrame, root: str, year
     return full, lean.where(F.col(SOURCE_YEAR) == year)
 
 
-def new_build_id() -> str:
-    """Sortable, unique id of one master build (UTC time plus a random suffix)."""
-    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+def build_master(spark: SparkSession, raw: DataFrame, clean: DataFrame, root: str) -> str:
+    """Write the clean table, the year tables, both masters and their validations, then publish; returns the folder.
 
+    ``clean`` holds the cleaned rows of ``raw``; every later step copies what the one before has written.
+    Raises ValueError, and publishes nothing, if the full and lean masters differ in their rows.
+    """
+    table = write_clean_table(spark, raw, clean, root)
+    write_partitioned(table, f"{root}/years/full")
+    years = read_full(spark, f"{root}/years/full")
+    write_partitioned(years.select(*LEAN_TABLE_COLUMNS), f"{root}/years/lean")
 
-def build_master(spark: SparkSession, clean: DataFrame, root: str) -> str:
-    """Write a complete master build (full, lean, validations) and publish it; returns its folder.
+    def write(version: str) -> None:
+        write_partitioned(years, f"{version}/full")
+        write_partitioned(read_lean(spark, f"{root}/years/lean"), f"{version}/lean")
+        validate_master(spark, version)
 
-    Steps, in order: the full master partitioned by year; the lean master projected from the
-    written full master; the per-year and full-versus-lean validation reports; then the publish
-    record. Year tables are the year partitions of the full and lean masters.
-    """
-    build = f"{root}/builds/{new_build_id()}"
-    write_partitioned(clean, f"{build}/full")
-    full = read_full(spark, f"{build}/full")
-    write_partitioned(full.select(*LEAN_TABLE_COLUMNS), f"{build}/lean")
-    lean = read_lean(spark, f"{build}/lean")
-    validate_groups(full, [SOURCE_YEAR]).write.mode("overwrite").parquet(f"{build}/reports/validate_years")
-    compare_counts(full, lean, SOURCE_YEAR).write.mode("overwrite").parquet(f"{build}/reports/validate_master")
-    if not spark.read.parquet(f"{build}/reports/validate_master").where("NOT matches").isEmpty():
-        raise ValueError(f"full and lean master differ, {build} is not published")
-    publish = spark.createDataFrame(
-        [(build.rsplit("/", 1)[1], build, datetime.datetime.now(datetime.timezone.utc))],
-        "build_id string, location string, published_at timestamp",
-    )
-    publish.write.mode("append").parquet(f"{root}/published")
-    return build
+    return publish(spark, root, write)
 
 
-def current_build(spark: SparkSession, root: str) -> str:
-    """Folder of the newest published master build under ``root``."""
-    row = spark.read.parquet(f"{root}/published").orderBy(F.col("build_id").desc()).select("location").first()
-    if row is None:
-        raise FileNotFoundError(f"no published master build under {root}")
-    return row[0]
+def validate_master(spark: SparkSession, version: str) -> None:
+    """Write the validation reports of a written master; raises ValueError if full and lean differ."""
+    full, lean = read_full(spark, f"{version}/full"), read_lean(spark, f"{version}/lean")
+    validate_groups(full, [SOURCE_YEAR]).write.mode("overwrite").parquet(f"{version}/reports/validate_years")
+    compare_counts(full, lean, SOURCE_YEAR).write.mode("overwrite").parquet(f"{version}/reports/validate_master")
+    if not spark.read.parquet(f"{version}/reports/validate_master").where("NOT matches").isEmpty():
+        raise ValueError(f"full and lean master differ, {version} is not published")
 
 
 def append_to_master(batch: DataFrame, path: str) -> None:
@@ -142,7 +129,7 @@ __all__ = [
     "write_clean_table",
     "write_year_tables",
     "build_master",
-    "current_build",
+    "validate_master",
     "append_to_master",
     "export_csv",
     "file_row_report",

@@ -25,6 +25,8 @@ AWARD_KEY = "contract_award_unique_key"
 AGENCY = "awarding_agency_name"
 SUB_AGENCY = "awarding_sub_agency_name"
 RECIPIENT = "recipient_name"
+# An identifier of the extracts that is not among the kept columns.
+RECIPIENT_ID = "recipient_uei"
 AMOUNT = "federal_action_obligation"
 ACTION_DATE = "action_date"
 STATED_YEAR = "action_date_fiscal_year"

@@ -6,6 +6,8 @@ columns bind by name, so a drifted header can never shift values into the wrong
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -31,13 +33,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw_extract(spark: SparkSession, data_dir: str, name: str = STANDARD_EXTRACT) -> DataFrame:
-    """One raw extract table with the declared all-text schema of the kept columns.
+def read_raw_extract(
+    spark: SparkSession, data_dir: str, name: str = STANDARD_EXTRACT, extra: Sequence[str] = ()
+) -> DataFrame:
+    """One raw extract table with the declared all-text schema of the kept columns and any ``extra`` ones.
 
     Kept columns the table lacks come back as null text; columns outside the kept list are
     not read at all (the scan's ReadSchema holds only what the plan uses).
     """
-    return spark.read.schema(raw_schema()).parquet(table_path(data_dir, name))
+    return spark.read.schema(raw_schema(extra)).parquet(table_path(data_dir, name))
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str = STANDARD_EXTRACT) -> DataFrame:
@@ -45,13 +49,13 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str = STANDARD_EXTR
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def harmonize_extracts(*extracts: DataFrame) -> DataFrame:
-    """UNION ALL of raw extracts aligned by column name onto record_id, source_file and the kept columns.
+def harmonize_extracts(*extracts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """UNION ALL of raw extracts aligned by name onto record_id, source_file, the kept and ``extra`` columns.
 
     A kept column missing from an input becomes null text; other columns are dropped. Nothing
     is trimmed, parsed or deduplicated here.
     """
-    cols = [RECORD_ID, SOURCE_FILE] + KEPT_COLUMNS
+    cols = [RECORD_ID, SOURCE_FILE, *KEPT_COLUMNS, *extra]
     aligned = []
     for df in extracts:
         present = set(df.columns)
@@ -69,11 +73,12 @@ def harmonize_extracts(*extracts: DataFrame) -> DataFrame:
     return out
 
 
-def read_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_harmonized(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Standard and legacy extracts stacked by column name."""
     return harmonize_extracts(
-        read_raw_extract(spark, data_dir, STANDARD_EXTRACT),
-        read_raw_extract(spark, data_dir, LEGACY_EXTRACT),
+        read_raw_extract(spark, data_dir, STANDARD_EXTRACT, extra),
+        read_raw_extract(spark, data_dir, LEGACY_EXTRACT, extra),
+        extra=extra,
     )
 
 

@@ -1,6 +1,77 @@
 """Column names and types every named query returns, in order."""
 
 EXPECTED_COLUMNS = {
+    "apply_delivery_to_master": [
+        ("source_file", "string"),
+        ("record_id", "bigint"),
+        ("row_number", "bigint"),
+        ("contract_transaction_unique_key", "string"),
+        ("contract_award_unique_key", "string"),
+        ("award_id_piid", "string"),
+        ("modification_number", "string"),
+        ("transaction_number", "string"),
+        ("federal_action_obligation", "decimal(20,2)"),
+        ("total_dollars_obligated", "decimal(20,2)"),
+        ("base_and_exercised_options_value", "decimal(20,2)"),
+        ("current_total_value_of_award", "decimal(20,2)"),
+        ("action_date", "date"),
+        ("action_date_fiscal_year", "int"),
+        ("period_of_performance_start_date", "date"),
+        ("period_of_performance_current_end_date", "date"),
+        ("awarding_agency_name", "string"),
+        ("awarding_sub_agency_name", "string"),
+        ("awarding_office_name", "string"),
+        ("funding_agency_name", "string"),
+        ("funding_sub_agency_name", "string"),
+        ("recipient_name", "string"),
+        ("recipient_parent_name", "string"),
+        ("recipient_state_code", "string"),
+        ("recipient_state_name", "string"),
+        ("primary_place_of_performance_state_code", "string"),
+        ("primary_place_of_performance_state_name", "string"),
+        ("award_type", "string"),
+        ("award_type_code", "string"),
+        ("type_of_contract_pricing", "string"),
+        ("transaction_description", "string"),
+        ("product_or_service_code", "string"),
+        ("product_or_service_code_description", "string"),
+        ("naics_code", "string"),
+        ("naics_description", "string"),
+        ("extent_competed", "string"),
+        ("type_of_set_aside", "string"),
+        ("number_of_offers_received", "int"),
+        ("contracting_officers_determination_of_business_size", "string"),
+        ("usaspending_permalink", "string"),
+        ("last_modified_date", "timestamp"),
+        ("source_fiscal_year", "int"),
+    ],
+    "delivery_revision_report": [
+        ("source_fiscal_year", "int"),
+        ("awarding_agency_name", "string"),
+        ("before_obligation", "decimal(30,2)"),
+        ("after_obligation", "decimal(30,2)"),
+        ("change", "decimal(31,2)"),
+        ("change_pct", "double"),
+        ("before_rows", "bigint"),
+        ("after_rows", "bigint"),
+        ("added_rows", "bigint"),
+        ("corrected_rows", "bigint"),
+    ],
+    "current_dashboard_totals": [
+        ("awarding_agency_name", "string"),
+        ("source_fiscal_year", "int"),
+        ("agency_rollup", "boolean"),
+        ("year_rollup", "boolean"),
+        ("total_obligation", "decimal(30,2)"),
+        ("row_count", "bigint"),
+    ],
+    "recipient_entities": [
+        ("recipient_name", "string"),
+        ("entity_name", "string"),
+        ("name_count", "bigint"),
+        ("total_obligation", "decimal(30,2)"),
+        ("entity_obligation", "decimal(30,2)"),
+    ],
     "recipient_state_flows": [
         ("source_fiscal_year", "int"),
         ("recipient_state_name", "string"),

@@ -3,9 +3,9 @@
 import pytest
 
 from expected_columns import AT_LEAST, EXPECTED_COLUMNS
-from spendlens.jobs import cleaning, kpis, quality, sources, spending, tables
+from spendlens.jobs import cleaning, deliveries, kpis, quality, sources, spending, tables
 
-MODULES = [cleaning, kpis, quality, sources, spending, tables]
+MODULES = [cleaning, deliveries, kpis, quality, sources, spending, tables]
 LIBRARY = {n: getattr(m, n) for n in EXPECTED_COLUMNS for m in MODULES if hasattr(m, n)}
 
 
