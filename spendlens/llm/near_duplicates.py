@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..operators.components import connected_components
 from .crowds import crowd_links
 from .hashing import GOLDEN, U64, mix, shingle_set, slices
 

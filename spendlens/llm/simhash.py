@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..operators.components import connected_components
 from .hashing import U64
 
 #: Bits in which linked fingerprints differ at most; it is even, so that they have a point halfway.

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from spendlens.llm.components import connected_components
+from spendlens.operators.components import connected_components
 from spendlens.llm.hashing import U64
 from spendlens.llm.near_duplicates import likely_similarity, near_duplicate_groups, sketch
 
