@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.kpi import with_subtotals
+from ..operators.series import runs
 from ..plans import ledger
 from ..plans.cleaning import clean_tagged
 from ..plans.master import master
 from ..plans.tables import write_clean_table
-from ..schema import KEPT_COLUMNS, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
+from ..schema import ACTION_DATE, AMOUNT, KEPT_COLUMNS, MODIFICATION, OFFICE, RECIPIENT, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..session import table_location
 from ..sources.deliveries import read_staged, stage_files
 from ..sources.extracts import table_path
@@ -53,3 +55,20 @@ def current_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for (year,) in delivered.select(SOURCE_YEAR).distinct().orderBy(SOURCE_YEAR).collect():
         version = ledger.apply_delivery(spark, version, delivered.where(delivered[SOURCE_YEAR].eqNullSafe(year)), root)
     return with_subtotals(ledger.read_totals(spark, version))
+
+
+def split_purchases(spark: SparkSession, data_dir: str, limit: int = 10_000, max_gap: int = 30) -> DataFrame:
+    """Small orders of one office from one vendor in quick succession, which may be one purchase split under ``limit``.
+
+    An order is the base award of a purchase; orders within ``max_gap`` days of the one before form a run.
+    """
+    orders = apply_delivery_to_master(spark, data_dir).where(
+        (F.col(MODIFICATION) == "0") & (F.col(AMOUNT) > 0) & (F.col(AMOUNT) < limit)
+        & F.col(ACTION_DATE).isNotNull() & F.col(OFFICE).isNotNull() & F.col(RECIPIENT).isNotNull()
+    )
+    found = runs(orders, [OFFICE, RECIPIENT], ACTION_DATE, AMOUNT, max_gap)
+    return found.select(
+        OFFICE, RECIPIENT, "first_date", "last_date", F.col("events").alias("order_count"),
+        F.col("total").cast("decimal(30,2)").alias("total_obligation"),
+        ((F.col("events") > 1) & (F.col("total") >= limit)).alias("may_be_split"),
+    )

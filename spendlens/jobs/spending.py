@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ..functions.fiscal import fiscal_year, net_sum
 from ..operators.aggregates import TOTAL, sum_by, top_n, top_n_per_group, top_n_per_group_bucketed
 from ..operators.entities import name_entities
 from ..operators.ordinal import exact_quantiles, row_ordinal
+from ..operators.series import levels, stretches
 from ..plans.master import master
 from ..schema import (
     ACTION_DATE,
@@ -16,6 +19,8 @@ from ..schema import (
     AMOUNT,
     AWARD_KEY,
     KEY,
+    PERIOD_END,
+    PERIOD_START,
     PLACE_STATE_CODE,
     PLACE_STATE_NAME,
     RECIPIENT,
@@ -28,6 +33,10 @@ from ..schema import (
 
 # Modification number of the base award; every other value is a later modification.
 BASE_MODIFICATION = "0"
+# Columns by which an agency's yearly change is split.
+DRIVERS = [SUB_AGENCY, RECIPIENT, "product_or_service_code", "award_type"]
+# Logarithm of the entries of a vendor sketch; a full one takes a megabyte.
+SKETCH_SIZE = 17
 
 
 def sum_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,3 +281,86 @@ def recipient_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("name_count"), F.sum(TOTAL).cast("decimal(30,2)").alias("entity_obligation")
     )
     return names.join(entities, "entity_name").select(RECIPIENT, "entity_name", "name_count", TOTAL, "entity_obligation")
+
+
+def running_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many awards each vendor has running at the same time, by stretches of days, and when it has most."""
+    rows = master(spark, data_dir).where(F.col(RECIPIENT).isNotNull() & F.col(AWARD_KEY).isNotNull())
+    rows = rows.where(F.col(PERIOD_END) >= F.col(PERIOD_START))
+    awards = rows.groupBy(RECIPIENT, AWARD_KEY).agg(F.min(PERIOD_START).alias("start"), F.max(PERIOD_END).alias("end"))
+    running = stretches(awards, [RECIPIENT], "start", "end")
+    most = F.max("running").over(Window.partitionBy(RECIPIENT))
+    return running.select(
+        RECIPIENT, "from_date", "to_date", F.col("running").alias("running_awards"), (F.col("running") == most).alias("is_peak")
+    )
+
+
+def spending_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which an agency's spending moved to a lastingly higher or lower level, as the levels between them.
+
+    Series run from the October that begins the master's first fiscal year to the September that ends its last.
+    """
+    month = F.trunc(ACTION_DATE, "month").alias("month")
+    cells = master(spark, data_dir).groupBy(AGENCY, month, SOURCE_YEAR).agg(net_sum(AMOUNT).alias(TOTAL)).checkpoint()
+    dated = cells.where(F.col(AGENCY).isNotNull() & F.col("month").isNotNull())
+    first, last = cells.agg(F.min(SOURCE_YEAR), F.max(SOURCE_YEAR)).first()
+    if first is None:
+        first = last = 1970  # without a fiscal year there are no rows to give a series
+    period = F.sequence(F.make_date(F.lit(first - 1), F.lit(10), F.lit(1)), F.make_date(F.lit(last), F.lit(9), F.lit(1)), F.expr("interval 1 month"))
+    months = dated.select(AGENCY).distinct().select(AGENCY, F.explode(period).alias("month"))
+    sums = dated.groupBy(AGENCY, "month").agg(F.sum(F.col(TOTAL) * 100).cast("decimal(38,0)").alias("cents"))
+    series = months.join(sums, [AGENCY, "month"], "left").fillna(0, "cents")
+    found = levels(series, AGENCY, "month", "cents")
+    return found.select(
+        AGENCY, "from_month", "to_month", (F.col("mean") / 100).alias("mean_obligation"), (F.col("change") / 100).alias("change")
+    )
+
+
+def shared_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vendors any two agencies have in common, per fiscal year and, with a null year, over all years.
+
+    Counted from one sketch of vendors per agency and year, so rows are read once and no vendor is paired with
+    another. Counts are exact up to 2 ** SKETCH_SIZE vendors and off by about 0.3 percent beyond.
+    """
+    rows = master(spark, data_dir).where(F.col(AGENCY).isNotNull() & F.col(RECIPIENT).isNotNull())
+    yearly = rows.groupBy(SOURCE_YEAR, AGENCY).agg(F.theta_sketch_agg(RECIPIENT, SKETCH_SIZE).alias("vendors")).checkpoint()
+    whole = yearly.groupBy(AGENCY).agg(F.theta_union_agg("vendors", SKETCH_SIZE).alias("vendors"))
+    periods = [yearly.where(F.col(SOURCE_YEAR).isNotNull()), whole.select(F.lit(None).cast("int").alias(SOURCE_YEAR), AGENCY, "vendors")]
+    sets = periods[0].union(periods[1]).withColumn("n", F.theta_sketch_estimate("vendors"))
+    a, b = (sets.select(SOURCE_YEAR, *[F.col(c).alias(f"{c}_{x}") for c in (AGENCY, "vendors", "n")]) for x in "ab")
+    pairs = a.join(b, a[SOURCE_YEAR].eqNullSafe(b[SOURCE_YEAR]) & (F.col(f"{AGENCY}_a") < F.col(f"{AGENCY}_b"))).drop(b[SOURCE_YEAR])
+    shared = F.theta_sketch_estimate(F.theta_intersection("vendors_a", "vendors_b"))
+    found = pairs.select(
+        SOURCE_YEAR, F.col(f"{AGENCY}_a").alias("agency_a"), F.col(f"{AGENCY}_b").alias("agency_b"),
+        F.col("n_a").alias("vendors_a"), F.col("n_b").alias("vendors_b"), shared.alias("shared_vendors"),
+    )
+    return found.withColumn("shared_pct", 100 * F.col("shared_vendors") / F.least("vendors_a", "vendors_b"))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = DRIVERS) -> DataFrame:
+    """Which sub-agencies, vendors, products and award types each agency's yearly change comes from, largest first."""
+    value = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value")) for d in dimensions]))
+    rows = master(spark, data_dir).select(AGENCY, SOURCE_YEAR, AMOUNT, value.alias("own")).select("*", "own.*")
+    cells = sum_by(rows, [AGENCY, SOURCE_YEAR, "dimension", "dimension_value"], row_count=None).checkpoint()
+    period = cells.agg(F.min(SOURCE_YEAR).alias("first"), F.max(SOURCE_YEAR).alias("last"))
+
+    zero = F.lit(0).cast("decimal(30,2)")
+    own = F.struct(F.col(SOURCE_YEAR).alias("year"), zero.alias("before"), F.col(TOTAL).alias("after"))
+    next_ = F.struct((F.col(SOURCE_YEAR) + 1).alias("year"), F.col(TOTAL).alias("before"), zero.alias("after"))
+    sides = cells.where(F.col(AGENCY).isNotNull()).select(AGENCY, "dimension", "dimension_value", F.inline(F.array(own, next_)))
+    sides = sides.join(F.broadcast(period), (F.col("year") > F.col("first")) & (F.col("year") <= F.col("last")))
+    changes = sides.groupBy(AGENCY, F.col("year").alias(SOURCE_YEAR), "dimension", "dimension_value").agg(
+        F.sum("before").cast("decimal(30,2)").alias("before_obligation"),
+        F.sum("after").cast("decimal(30,2)").alias("after_obligation"),
+    )
+    change = (F.col("after_obligation") - F.col("before_obligation")).cast("decimal(31,2)")
+    changes = changes.withColumns({"size": -F.abs(change), "unnamed": F.col("dimension_value").isNull()})
+    # Sums and ranks come without a task for each agency, as one may have most of the vendors.
+    order = ["size", "unnamed", "dimension_value", "before_obligation", "after_obligation"]
+    ranked = row_ordinal(changes, [AGENCY, SOURCE_YEAR, "dimension"], order, name="place").withColumn("change", change)
+    whole = ranked.where(F.col("dimension") == dimensions[0]).groupBy(AGENCY, SOURCE_YEAR).agg(F.sum("change").alias("whole"))
+    part = 100 * F.col("change").cast("double") / F.nullif(F.col("whole").cast("double"), F.lit(0.0))
+    return ranked.join(whole, [AGENCY, SOURCE_YEAR]).select(
+        AGENCY, SOURCE_YEAR, "dimension", "dimension_value", "before_obligation", "after_obligation", "change",
+        part.alias("contribution_pct"), (F.col("place") + 1).cast("int").alias("driver_rank"),
+    )

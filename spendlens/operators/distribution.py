@@ -13,22 +13,26 @@ from .ordinal import exact_quantiles
 def distribution(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Count, min, quartiles, max, mean and sample stddev of non-null ``value`` per group.
 
-    Quartiles are exact (linear interpolation) via :func:`exact_quantiles`, which ranks values
-    with range partitioning rather than collecting a group's values into one task. The moments,
-    the group sizes and the ranking all read the same two columns, so that narrow projection is
-    checkpointed once first: the input (a whole cleaning plan, for the master) is then computed
-    once instead of once per branch.
+    The input is read once, into counts of each distinct value, which are checkpointed; the moments and the
+    quartiles (exact, by linear interpolation) are taken from those, so a value that fills most rows is one
+    row from there on. The squared deviations are summed around the mean, not as a difference of large sums.
     """
     group = list(group)
-    df = df.select(*group, value).checkpoint(eager=True)
-    stats = df.groupBy(*group).agg(
-        F.count(value).alias("amounts"),
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    v, n = F.col(value).cast("double"), F.when(F.col(value).isNotNull(), F.col("n")).otherwise(0)
+    sums = counts.groupBy(*group).agg(
+        F.sum(n).alias("amounts"),
         F.min(value).alias("min_amount"),
         F.max(value).alias("max_amount"),
-        F.avg(F.col(value).cast("double")).alias("mean"),
-        F.stddev_samp(F.col(value).cast("double")).alias("stddev"),
+        (F.sum(v * n) / F.nullif(F.sum(n), F.lit(0))).alias("mean"),
     )
-    q = exact_quantiles(df, group, value, [0.25, 0.5, 0.75])
+    means = sums.select(*[F.col(g).alias(f"__{g}") for g in group], F.col("mean").alias("__mean"))
+    apart = counts.join(means, [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in group])
+    spread = apart.groupBy(*group).agg(F.sum(n * (v - F.col("__mean")) ** 2).alias("__squares"))
+    spread = spread.select(*[F.col(g).alias(f"__{g}") for g in group], "__squares")
+    stats = sums.join(spread, [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in group])
+    stats = stats.withColumn("stddev", F.when(F.col("amounts") > 1, F.sqrt(F.col("__squares") / (F.col("amounts") - 1))))
+    q = exact_quantiles(counts, group, value, [0.25, 0.5, 0.75], count="n")
     wide = q.groupBy(*group).agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name) for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )

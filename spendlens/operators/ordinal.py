@@ -62,7 +62,7 @@ def row_ordinal(
 
 
 def exact_quantiles(
-    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float]
+    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], count: str | None = None
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``group`` by linear interpolation between closest ranks.
 
@@ -70,12 +70,14 @@ def exact_quantiles(
     v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]). Returns group, ``prob`` and
     ``quantile`` (double).
 
-    Equal values are counted first, so a value that fills most rows is one row from there on. The
+    ``count`` names a column that says how often a row's value occurs. Equal values are counted first, so a value that fills most rows is one row from there on. The
     distinct values are range-partitioned and checkpointed; running counts within each slice, plus
     those of the group's earlier slices, give the value at any position.
     """
     group = list(group)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(
+        (F.sum(count) if count else F.count(F.lit(1))).alias("__n")
+    )
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in [*group, value]])
     ranged = ranged.withColumn("__slice", F.spark_partition_id()).checkpoint()

@@ -32,6 +32,10 @@ ACTION_DATE = "action_date"
 STATED_YEAR = "action_date_fiscal_year"
 PLACE_STATE_CODE = "primary_place_of_performance_state_code"
 PLACE_STATE_NAME = "primary_place_of_performance_state_name"
+PERIOD_START = "period_of_performance_start_date"
+PERIOD_END = "period_of_performance_current_end_date"
+OFFICE = "awarding_office_name"
+MODIFICATION = "modification_number"
 SET_ASIDE = "type_of_set_aside"
 
 # The 38 columns kept from every raw extract file, in their standard order.

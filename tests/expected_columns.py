@@ -1,6 +1,49 @@
 """Column names and types every named query returns, in order."""
 
 EXPECTED_COLUMNS = {
+    "running_awards": [
+        ("recipient_name", "string"),
+        ("from_date", "date"),
+        ("to_date", "date"),
+        ("running_awards", "bigint"),
+        ("is_peak", "boolean"),
+    ],
+    "spending_breaks": [
+        ("awarding_agency_name", "string"),
+        ("from_month", "date"),
+        ("to_month", "date"),
+        ("mean_obligation", "double"),
+        ("change", "double"),
+    ],
+    "split_purchases": [
+        ("awarding_office_name", "string"),
+        ("recipient_name", "string"),
+        ("first_date", "date"),
+        ("last_date", "date"),
+        ("order_count", "bigint"),
+        ("total_obligation", "decimal(30,2)"),
+        ("may_be_split", "boolean"),
+    ],
+    "shared_vendors": [
+        ("source_fiscal_year", "int"),
+        ("agency_a", "string"),
+        ("agency_b", "string"),
+        ("vendors_a", "bigint"),
+        ("vendors_b", "bigint"),
+        ("shared_vendors", "bigint"),
+        ("shared_pct", "double"),
+    ],
+    "growth_drivers": [
+        ("awarding_agency_name", "string"),
+        ("source_fiscal_year", "int"),
+        ("dimension", "string"),
+        ("dimension_value", "string"),
+        ("before_obligation", "decimal(30,2)"),
+        ("after_obligation", "decimal(30,2)"),
+        ("change", "decimal(31,2)"),
+        ("contribution_pct", "double"),
+        ("driver_rank", "int"),
+    ],
     "apply_delivery_to_master": [
         ("source_file", "string"),
         ("record_id", "bigint"),
