@@ -9,8 +9,9 @@ from ..functions.text import NA_TOKENS, trim_and_nullify
 from ..operators.clean import nullify_na_tokens as _nullify_na
 from ..operators.clean import nullify_sentinels as _nullify_sentinels
 from ..operators.clean import parse_kept_value, string_columns, trim_columns
-from ..operators.dedup import dropped_by_keep_first, keep_first_full_row
-from ..plans.cleaning import clean_contracts, clean_contracts_chunked, clean_values, dropped_duplicates
+from ..operators.dedup import keep_first_full_row
+from ..plans.cleaning import clean_contracts, clean_contracts_chunked, dropped_duplicates
+from ..plans.tables import write_report
 from ..schema import (
     DATE_COLUMNS,
     FULL_COLUMNS,
@@ -23,6 +24,7 @@ from ..schema import (
     SOURCE_FILE,
     TIMESTAMP_COLUMNS,
 )
+from ..session import table_location
 from ..sources.extracts import STANDARD_EXTRACT, read_folders, read_harmonized, read_raw_table
 
 # Rows per block in the chunked (batch-parity) deduplication mode.
@@ -67,6 +69,7 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed column, the trimmed raw values cleaning turned into null though they held data.
 
+    Written to the table ``quarantine/rejected_values``, which is returned.
     Only rejected cells are exploded (an array of per-column structs filtered to non-null), so
     the aggregation sees one row per rejected cell, never one per cell.
     """
@@ -79,9 +82,10 @@ def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     exploded = raw.select(
         RECORD_ID, F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("__cell")
     )
-    return exploded.groupBy(
+    report = exploded.groupBy(
         F.col("__cell.column_name").alias("column_name"), F.col("__cell.raw_value").alias("raw_value")
     ).agg(F.count(F.lit(1)).alias("rows"), F.min(RECORD_ID).alias("first_record_id"))
+    return write_report(report, table_location(spark, "quarantine/rejected_values", data_dir))
 
 
 def dedup_global_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +105,12 @@ def dedup_full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned row per-file deduplication drops, with the kept row's id and a same-payload flag."""
-    return dropped_duplicates(read_harmonized(spark, data_dir))
+    """Every cleaned row per-file deduplication drops, with the kept row's id and a same-payload flag.
+
+    Written to the table ``quarantine/duplicate_keys``, which is returned.
+    """
+    dropped = dropped_duplicates(read_harmonized(spark, data_dir))
+    return write_report(dropped, table_location(spark, "quarantine/duplicate_keys", data_dir))
 
 
 __all__ = [
@@ -116,5 +124,4 @@ __all__ = [
     "dedup_by_chunk",
     "dedup_full_rows",
     "duplicate_key_quarantine",
-    "clean_values",
 ]

@@ -10,6 +10,8 @@ from ..operators import profile
 from ..operators.aggregates import TOTAL
 from ..operators.validate import compare_counts, validate_groups
 from ..plans.master import lean, master
+from ..plans.tables import read_full, read_lean
+from ..plans.versions import current_version
 from ..schema import (
     ACTION_DATE,
     AMOUNT,
@@ -19,6 +21,8 @@ from ..schema import (
     SOURCE_YEAR,
     STATED_YEAR,
 )
+from ..session import table_location
+from .tables import built_master
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +36,13 @@ def validate_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-year and total row counts of the full and lean masters, flagged when they differ."""
-    full = master(spark, data_dir)
-    return compare_counts(full, lean(full), SOURCE_YEAR)
+    """Per-year and total row counts of the written full and lean masters, flagged when they differ.
+
+    The masters are the published ones, built first if there are none.
+    """
+    version = current_version(spark, table_location(spark, "tables", data_dir))
+    folder = version[1] if version else built_master(spark, data_dir)
+    return compare_counts(read_full(spark, f"{folder}/full"), read_lean(spark, f"{folder}/lean"), SOURCE_YEAR)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

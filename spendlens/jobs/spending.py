@@ -106,10 +106,9 @@ def recipient_concentration(spark: SparkSession, data_dir: str, ns=(1, 4, 10)) -
     included); the largest recipients come from a bucketed two-stage top-k, since recipients
     per year grow with the data.
     """
-    rows = master(spark, data_dir)
-    grand = sum_by(rows, [SOURCE_YEAR], row_count=None).withColumnRenamed(TOTAL, "grand_total")
-    totals = sum_by(rows, [SOURCE_YEAR, RECIPIENT], keep_null=False, row_count=None)
-    top = top_n_per_group_bucketed(totals, [SOURCE_YEAR], RECIPIENT, max(ns))
+    totals = sum_by(master(spark, data_dir), [SOURCE_YEAR, RECIPIENT], row_count=None).checkpoint()
+    grand = totals.groupBy(SOURCE_YEAR).agg(net_sum(TOTAL).alias("grand_total"))
+    top = top_n_per_group_bucketed(totals.where(F.col(RECIPIENT).isNotNull()), [SOURCE_YEAR], RECIPIENT, max(ns))
     held = top.groupBy(SOURCE_YEAR).agg(
         *[F.sum(F.when(F.col("rank") <= n, F.col(TOTAL))).alias(f"__top{n}") for n in ns]
     )
@@ -203,18 +202,16 @@ def award_modification_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(is_later, mod)).cast("bigint").alias("modification_count"),
     )
     per_award = per_award.withColumn("__neg_mod", -F.col("modification_obligation"))
-    ranks = row_ordinal(per_award, [], ["__neg_mod", AWARD_KEY], name="__pos").select(AWARD_KEY, "__pos")
+    sums = ["base_obligation", "modification_obligation", "modification_rows", "modification_count"]
+    ranked = row_ordinal(per_award, [], ["__neg_mod", AWARD_KEY, *sums], name="__pos")
     growth = F.when(
         F.col("base_obligation") > 0,
         F.lit(100.0) * F.col("modification_obligation").cast("double") / F.col("base_obligation").cast("double"),
     )
-    return per_award.join(ranks, AWARD_KEY).select(
+    return ranked.select(
         (F.col("__pos") + 1).cast("bigint").alias("rank"),
         AWARD_KEY,
-        "base_obligation",
-        "modification_obligation",
-        "modification_rows",
-        "modification_count",
+        *sums,
         growth.alias("modification_growth_pct"),
     )
 

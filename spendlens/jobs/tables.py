@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.sample import first_rows, hash_sample
 from ..plans import tables
-from ..plans.cleaning import clean_contracts, folder_of
+from ..plans.cleaning import clean_contracts, clean_from_extracts, folder_of
 from ..plans.master import lean, master
 from ..schema import CLEAN_SCHEMA, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..session import table_location
@@ -57,18 +57,20 @@ def consolidate_fiscal_year(spark: SparkSession, data_dir: str, year: int = 2024
     return full
 
 
-def _built(spark: SparkSession, data_dir: str) -> str:
-    return tables.build_master(spark, read_harmonized(spark, data_dir), master(spark, data_dir), _root(spark, data_dir))
+def built_master(spark: SparkSession, data_dir: str) -> str:
+    """Build the master from the extracts and publish it; returns its folder."""
+    clean = clean_from_extracts(spark, data_dir)
+    return tables.build_master(spark, read_harmonized(spark, data_dir), clean, _root(spark, data_dir))
 
 
 def build_master_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild clean table, year tables and masters, validate and publish; returns the full master."""
-    return tables.read_full(spark, f"{_built(spark, data_dir)}/full")
+    return tables.read_full(spark, f"{built_master(spark, data_dir)}/full")
 
 
 def build_master_lean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the master; returns the lean master (27 analysis columns + year)."""
-    return tables.read_lean(spark, f"{_built(spark, data_dir)}/lean")
+    return tables.read_lean(spark, f"{built_master(spark, data_dir)}/lean")
 
 
 def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:

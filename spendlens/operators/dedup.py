@@ -54,14 +54,9 @@ def dropped_by_keep_first(
 def keep_first_full_row(df: DataFrame, ignore: Sequence[str], order_col: str) -> DataFrame:
     """One row per group of rows equal in every column but ``ignore`` (null equal to null).
 
-    Returns the surviving rows' ``ignore`` columns (the first by ``order_col``); the data columns
-    can be joined back by ``order_col``. Aggregated with map-side combining, so repeated rows
-    collapse before the shuffle.
+    Returns the surviving rows' ``ignore`` columns (the first by ``order_col``, which must be unique and
+    not null); the data columns can be joined back by it. Repeated rows collapse before the shuffle, in a
+    hash aggregation: it holds one number per row, and the other columns are fetched afterwards.
     """
-    data_cols = [c for c in df.columns if c not in ignore]
-    others = [c for c in ignore if c != order_col]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("__first")
-    return df.groupBy(*data_cols).agg(first).select(
-        F.col(f"__first.{order_col}").alias(order_col),
-        *[F.col(f"__first.{c}").alias(c) for c in others],
-    )
+    first = df.groupBy(*[c for c in df.columns if c not in ignore]).agg(F.min(order_col).alias(order_col))
+    return df.select(*ignore).join(first.select(order_col), order_col, "left_semi").select(*ignore)

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_and_nullify
 from ..operators.clean import coerce_columns
 from ..operators.dedup import keep_first
-from ..operators.ordinal import row_ordinal
 from ..schema import FULL_COLUMNS, KEPT_COLUMNS, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..sources.extracts import read_folders, read_harmonized
 
 # Deduplication scopes: where a repeated transaction key counts as a duplicate.
 SCOPES = ("file", "year", "global")
+#: Most starts of blocks that are broadcast: some 100 bytes each.
+BROADCAST_STARTS = 200_000
 
 
 def folder_of(source_file):
@@ -93,22 +94,46 @@ def clean_tagged(rows: DataFrame, scope: str = "file", extra: Sequence[str] = ()
     return coerce_columns(survivors, [*KEPT_COLUMNS, *extra]).select(*FULL_COLUMNS, *extra)
 
 
+def chunk_starts(rows: DataFrame, chunk_size: int) -> DataFrame:
+    """Where blocks of ``chunk_size`` rows begin in each file, its rows being counted by record_id.
+
+    One row per file and span of ``chunk_size`` record ids: the block that its first row belongs to, and the
+    ids within it at which further blocks start. Spans wholly in a file's first block are left out, so
+    small files have none. A span holds at most ``chunk_size`` rows, as record ids are unique; only spans in
+    which a block starts are numbered row by row.
+    """
+    ids = rows.select(SOURCE_FILE, RECORD_ID, F.expr(f"{RECORD_ID} div {chunk_size}").alias("span"))
+    earlier = Window.partitionBy(SOURCE_FILE).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = ids.groupBy(SOURCE_FILE, "span").agg(F.count(F.lit(1)).alias("n"))
+    spans = spans.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    spans = spans.where(F.col("before") + F.col("n") > chunk_size).select(
+        F.col(SOURCE_FILE).alias("__file"), F.col("span").alias("__span"), "before", "n", F.expr(f"before div {chunk_size}").alias("__first")
+    ).checkpoint()
+
+    same = F.col(SOURCE_FILE).eqNullSafe(F.col("__file")) & (F.col("span") == F.col("__span"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("__file", "__span").orderBy(RECORD_ID)) - 1
+    numbered = ids.join(spans.where(f"(before + n - 1) div {chunk_size} > __first"), same).withColumn("place", place)
+    starts = numbered.where((F.col("place") % chunk_size == 0) & (F.col("place") > F.col("before")))
+    starts = starts.groupBy(F.col("__file").alias("file"), F.col("__span").alias("at")).agg(F.collect_list(RECORD_ID).alias("__starts"))
+    same = F.col("__file").eqNullSafe(F.col("file")) & (F.col("__span") == F.col("at"))
+    return spans.join(starts, same, "left").select("__file", "__span", "__first", "__starts")
+
+
 def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_size: int) -> DataFrame:
     """Clean rows deduplicated only within consecutive blocks of ``chunk_size`` raw rows per file.
 
     A row's block is floor(position / chunk_size), its position counting every raw row of its
-    file by record_id. Positions come from the distributed ordinal (no file is numbered inside
-    one task) and are joined back on (record_id, source_file); dedup then keeps the first row
-    per (file, block, key). Files of at most ``chunk_size`` rows give the per-file result.
+    file by record_id. Only the places where blocks start are joined to the rows, so these are shuffled once,
+    to keep the first row per (file, block, key). Files of at most ``chunk_size`` rows give the per-file result.
     """
-    positions = row_ordinal(harmonized, [SOURCE_FILE], [RECORD_ID], name="__pos").select(
-        F.col(SOURCE_FILE).alias("__file"),
-        F.col(RECORD_ID).alias("__rid"),
-        F.floor(F.col("__pos") / F.lit(chunk_size)).alias("__chunk"),
-    )
-    cond = [F.col(RECORD_ID) == F.col("__rid"), F.col(SOURCE_FILE).eqNullSafe(F.col("__file"))]
-    chunked = harmonized.join(positions, on=cond, how="inner").select(RECORD_ID, SOURCE_FILE, "__chunk", *KEPT_COLUMNS)
-    keyed = tag_source_year(chunked, folders).withColumn("__key", trim_and_nullify(KEY))
+    starts = chunk_starts(harmonized, chunk_size).checkpoint()
+    if starts.count() <= BROADCAST_STARTS:
+        starts = F.broadcast(starts)
+    same = F.col(SOURCE_FILE).eqNullSafe(F.col("__file")) & (F.expr(f"{RECORD_ID} div {chunk_size}") == F.col("__span"))
+    begun = F.size(F.filter(F.coalesce("__starts", F.array().cast("array<bigint>")), lambda s: s <= F.col(RECORD_ID)))
+    chunked = harmonized.join(starts, same, "left").withColumn("__chunk", F.coalesce(F.col("__first") + begun, F.lit(0)))
+    keyed = tag_source_year(chunked.drop("__file", "__span", "__first", "__starts"), folders)
+    keyed = keyed.withColumn("__key", trim_and_nullify(KEY))
     survivors = keep_first(keyed, [SOURCE_FILE, "__chunk", "__key"], [RECORD_ID])
     return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
 
@@ -119,7 +144,8 @@ def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
     Groups are found on narrow columns first: (file, cleaned key) -> rows and smallest
     record_id, combined map-side, keeping only groups with repeats. Only rows of those groups
     are then cleaned and compared with their group's kept row (all 38 kept columns, null equal
-    to null), so the expensive work scales with the duplicates, not with the table.
+    to null), so the expensive work scales with the duplicates, not with the table. They are
+    checkpointed, as dropped and kept rows both come from them.
     """
     keyed = harmonized.withColumn("__key", trim_and_nullify(KEY))
     groups = (
@@ -130,7 +156,7 @@ def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
     )
     cond = [F.col(SOURCE_FILE) == F.col("__gfile"), F.col("__key").eqNullSafe(F.col("__gkey"))]
     members = keyed.join(groups, on=cond, how="inner").drop("__gfile", "__gkey", "__key")
-    cleaned = coerce_columns(members, KEPT_COLUMNS)
+    cleaned = coerce_columns(members, KEPT_COLUMNS).checkpoint()
     kept = cleaned.where(F.col(RECORD_ID) == F.col("kept_record_id")).select(
         F.col(RECORD_ID).alias("__kid"), *[F.col(c).alias(f"__k_{c}") for c in KEPT_COLUMNS]
     )

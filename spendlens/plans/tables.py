@@ -97,6 +97,12 @@ def validate_master(spark: SparkSession, version: str) -> None:
         raise ValueError(f"full and lean master differ, {version} is not published")
 
 
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Overwrite the table at ``path`` with a report or quarantined rows; returns the written table."""
+    report.write.mode("overwrite").parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def append_to_master(batch: DataFrame, path: str) -> None:
     """Append cleaned rows to an existing master table, aligned by column name.
 
@@ -130,6 +136,7 @@ __all__ = [
     "write_year_tables",
     "build_master",
     "validate_master",
+    "write_report",
     "append_to_master",
     "export_csv",
     "file_row_report",

@@ -43,6 +43,21 @@ def test_chunks(spark):
     assert _ids(clean_contracts_chunked(raw, folders(spark), 200_000)) == _ids(clean_contracts(raw, folders(spark), "file"))
 
 
+def test_chunks_match_brute_force(spark):
+    rnd = random.Random(5)
+    ids = rnd.sample(range(400), 260)
+    rows = [{"record_id": i, "source_file": rnd.choice([F1, F1, F2, None]), KEY: rnd.choice("abcd")} for i in ids]
+    for size in (1, 7, 50, 120):
+        expected, seen, position = [], set(), {}
+        for r in sorted(rows, key=lambda r: r["record_id"]):
+            place = position[r["source_file"]] = position.get(r["source_file"], -1) + 1
+            key = (r["source_file"], place // size, r[KEY])
+            if key not in seen:
+                seen.add(key)
+                expected.append(r["record_id"])
+        assert _ids(clean_contracts_chunked(raw_rows(spark, rows), folders(spark), size)) == expected
+
+
 def test_source_year_tag(spark):
     out = clean_contracts(_raw(spark), folders(spark), "file")
     assert {r[0] for r in out.select("source_fiscal_year").distinct().collect()} == {2021}
