@@ -12,6 +12,7 @@ import hashlib
 import hmac
 import math
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,12 @@ PATTERN = re.compile(
 #: How the digits of cards are usually grouped, and how phone numbers that stand beside other numbers are written.
 CARD = re.compile(r"\d+|(?:\d{4}[ -]){3,4}\d{1,4}|\d{4}[ -]\d{6}[ -]\d{4,5}")
 PHONE = re.compile(r"[+(].*|0\d.*|(?!\d+\.\d+$)[^ ]*|\d{3} \d{3}[ -]\d{4}")
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: What looks like a phone number but is a count with separated thousands. "612 345 678" may be either and is taken for a number to call.
+COUNT = re.compile(r"[1-9]\d?(?:( )\d{3}(?:\1\d{3})+|(?:\.\d{3}){2,})")
+#: What may be an international bank account number, and words that follow it.
+ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
 #: Every pattern needs one of these.
 HINT = re.compile(r"\d|@|[=:]")
 
@@ -89,21 +96,31 @@ def luhn_digit(digits: str) -> str:
 
 
 def _is_card(digits: str) -> bool:
-    return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1]
+    return 13 <= len(digits) <= 19 and luhn_digit(digits[:-1]) == digits[-1] and not _is_book(digits)
+
+
+def _is_book(digits: str) -> bool:
+    """Whether digits are an ISBN of ten or thirteen digits with the right check digit."""
+    if len(digits) == 13 and digits.startswith(("978", "979")):
+        return (sum(map(int, digits[::2])) + 3 * sum(map(int, digits[1::2]))) % 10 == 0
+    return len(digits) == 10 and sum(int(d) * (10 - i) for i, d in enumerate(digits)) % 11 == 0
 
 
 def _is_phone(text: str, digits: str) -> bool:
+    if COUNT.fullmatch(text) or _is_book(digits) and (len(digits) == 13 or re.fullmatch(r"\d+([ -])\d+\1\d+\1\d", text)):
+        return False
     return 9 <= len(digits) <= 15 and (text[0] in "+(" or re.search(r"\d[ ().-]+\d", text) is not None)
 
 
 def _number(text: str, key: bytes) -> str:
-    """Card numbers keep a valid check digit, phone numbers their country code."""
+    """Card numbers keep a valid check digit, phone numbers their country code, however they are written."""
     digits = re.sub(r"\D", "", text)
     if _is_card(digits):
         new = _spell(digits[:-1], key, "card", (DIGITS,))
         new += luhn_digit(new)
     else:
-        country = len(re.match(r"\+?(\d{0,3})", text)[1]) if text[0] == "+" else 0
+        prefix = 0 if text[0] == "+" else 2 if digits.startswith("00") else None
+        country = 0 if prefix is None else COUNTRY.match(digits, prefix).end()
         new = digits[:country] + _spell(digits[country:], key, "phone", (DIGITS,))
     rest = iter(new)
     return re.sub(r"\d", lambda _: next(rest), text)
@@ -145,6 +162,27 @@ def _numbers(text: str, key: bytes) -> tuple[str, int]:
     return "".join(out) + text[at:], count
 
 
+def _check_digits(account: str) -> str:
+    """Check digits of an account number, whose third and fourth characters they are."""
+    number = int("".join(str(int(c, 36)) for c in f"{account[4:]}{account[:2]}00"))
+    return f"{98 - number % 97:02}"
+
+
+def _accounts(text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and replacement of each account number with valid check digits; country and grouping stay."""
+    at = 0
+    while match := ACCOUNT.search(text, at):
+        at, found = match.start() + 4, match[0]
+        while len(plain := found.replace(" ", "")) >= 15:
+            if _check_digits(plain) == plain[2:4]:
+                new = plain[:4] + _spell(plain[4:], key, f"account {plain[:2]}", (DIGITS, LETTERS.upper()))
+                rest = iter(new[:2] + _check_digits(new) + new[4:])
+                at = match.start() + len(found)
+                yield match.start(), at, re.sub("[^ ]", lambda _: next(rest), found)
+                break
+            found = found.rpartition(" ")[0]
+
+
 def _date(text: str, key: bytes) -> str | None:
     """Another day from 1900 to 2099; day and month stand in the order that makes the date valid, day first."""
     parts = re.split(r"\D", text)
@@ -202,13 +240,17 @@ def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, int]:
         count += out is not None
         return match[0] if out is None else out
 
-    return PATTERN.sub(new, text), count
+    done, at = [], 0
+    for start, end, account in _accounts(text, key):
+        done += [PATTERN.sub(new, text[at:start]), account]
+        at, count = end, count + 1
+    return "".join(done) + PATTERN.sub(new, text[at:]), count
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", count: str | None = "n_replaced") -> DataFrame:
     """``docs`` with personal data in the ``text`` column replaced, and the number of replacements per row.
 
-    Replaced are card numbers (valid check digit), phone numbers, existing dates from 1900 to 2099,
+    Replaced are card numbers and international account numbers (valid check digits), phone numbers, existing dates from 1900 to 2099,
     IPv4 addresses, e-mail addresses, and passwords, tokens and access keys. What fails its format's
     check stays, as do null and empty texts, every other column, and the rest of each text. Without a
     ``count`` name the columns stay as they are.

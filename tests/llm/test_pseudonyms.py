@@ -62,6 +62,31 @@ def test_numbers_beside_other_numbers():
         assert pseudonymised(text, KEY) == (wanted, count)
 
 
+def test_one_pseudonym_however_a_phone_number_is_written():
+    # All numbers are made up.
+    for spellings in (["+1 212 555 0199", "+12125550199", "+1 (212) 555-0199"], ["+49 30 5550199", "+49305550199", "0049 30 555 0199"], ["+353 1 555 0199", "+35315550199"]):
+        found = {re.sub(r"\D", "", pseudonymised(s, KEY)[0]).removeprefix("00") for s in spellings}
+        assert len(found) == 1 and found != {re.sub(r"\D", "", spellings[0])}
+
+
+def test_book_numbers_and_counts_stay():
+    for text in ("ISBN 978-3-16-148410-0", "ISBN 0-306-40615-2", "978 3 16 148410 0", "1 234 567 890 people", "12.345.678.901 EUR"):
+        assert pseudonymised(text, KEY) == (text, 0)
+
+
+def test_account_numbers():
+    # The account numbers are the usual examples of their format; the card number is made up.
+    for account in ("DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034"):
+        new, count = pseudonymised(f"Pay {account} CODE now", KEY)
+        made = new[4:-9]
+        plain = made.replace(" ", "")
+        assert count == 1 and new == f"Pay {made} CODE now" and made != account
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", made)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", account))
+    card = pseudonymised("4111 1111 1111 1111", KEY)[0]
+    assert pseudonymised("ID42 4111 1111 1111 1111", KEY) == (f"ID42 {card}", 1)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "10.1.2.3 " * 20_000, 5), (3, "10.1.2.3 " * 20_000, 5), (4, "plain", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
