@@ -16,7 +16,9 @@ from ..schema import (
     ACTION_DATE,
     AMOUNT,
     FULL_DATA_COLUMNS,
+    KEY,
     LEAN_COLUMNS,
+    RECORD_ID,
     SOURCE_FILE,
     SOURCE_YEAR,
     STATED_YEAR,
@@ -106,21 +108,20 @@ def late_reported_transactions(spark: SparkSession, data_dir: str, start_month:
 def cross_file_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction keys held by two or more master rows, with their file, year and amount spread.
 
-    Pre-aggregated to (key, file, year, amount) first, so repeated rows of one key collapse
-    map-side before the distinct counts.
+    Pre-aggregated to (key, file, year, amount), so repeated rows of one key collapse map-side. Files, years and
+    amounts are counted for repeated keys only; most keys occur once.
     """
-    rows = master(spark, data_dir).where(F.col("contract_transaction_unique_key").isNotNull())
-    cells = rows.groupBy("contract_transaction_unique_key", SOURCE_FILE, SOURCE_YEAR, AMOUNT).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("record_id").alias("__first")
-    )
-    keys = cells.groupBy("contract_transaction_unique_key").agg(
-        F.sum("__n").cast("bigint").alias("rows"),
+    rows = master(spark, data_dir).where(F.col(KEY).isNotNull())
+    cells = rows.groupBy(KEY, SOURCE_FILE, SOURCE_YEAR, AMOUNT).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(RECORD_ID).alias("__first")
+    ).checkpoint()
+    repeated = cells.groupBy(KEY).agg(F.sum("__n").alias("rows"), F.min("__first").alias("first_record_id")).where("rows >= 2")
+    spread = cells.join(repeated.select(KEY), KEY, "left_semi").groupBy(KEY).agg(
         F.count_distinct(SOURCE_FILE).alias("files"),
         F.count_distinct(SOURCE_YEAR).alias("years"),
         (F.count_distinct(AMOUNT) + F.max(F.col(AMOUNT).isNull().cast("int"))).cast("bigint").alias("amount_variants"),
-        F.min("__first").alias("first_record_id"),
     )
-    return keys.where(F.col("rows") >= 2)
+    return repeated.join(spread, KEY).select(KEY, "rows", "files", "years", "amount_variants", "first_record_id")
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
