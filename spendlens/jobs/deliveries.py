@@ -26,14 +26,14 @@ def clean_delivered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     root = table_location(spark, "delivery", data_dir)
     stage_files(spark.read.parquet(table_path(data_dir, "delivered_csv")), f"{root}/staged")
     raw = read_staged(spark, f"{root}/staged").withColumnRenamed("row_number", RECORD_ID)
-    table = write_clean_table(spark, raw, clean_tagged(raw), root)
+    table = write_clean_table(spark, raw, clean_tagged(raw, wide=True), root)
     return table.withColumnRenamed(RECORD_ID, "row_number").select(SOURCE_FILE, "row_number", *KEPT_COLUMNS, SOURCE_YEAR)
 
 
 def _updated(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Ledger versions of the extracts alone and with the delivery taken in."""
     root = table_location(spark, "ledger", data_dir)
-    before = ledger.open_ledger(spark, f"{root}/extracts", master(spark, data_dir))
+    before = ledger.open_ledger(spark, f"{root}/extracts", master(spark, data_dir, wide=True))
     return before, ledger.apply_delivery(spark, before, clean_delivered_csv(spark, data_dir), f"{root}/updated")
 
 
@@ -50,7 +50,7 @@ def delivery_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's totals, kept current while one delivery per fiscal year arrives after another."""
     root = table_location(spark, "dashboard", data_dir)
-    version = ledger.open_ledger(spark, root, master(spark, data_dir))
+    version = ledger.open_ledger(spark, root, master(spark, data_dir, wide=True))
     delivered = clean_delivered_csv(spark, data_dir)
     for (year,) in delivered.select(SOURCE_YEAR).distinct().orderBy(SOURCE_YEAR).collect():
         version = ledger.apply_delivery(spark, version, delivered.where(delivered[SOURCE_YEAR].eqNullSafe(year)), root)

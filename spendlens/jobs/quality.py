@@ -72,7 +72,7 @@ def all_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_all_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master without its all-null data columns."""
-    return profile.drop_all_null_columns(master(spark, data_dir), FULL_DATA_COLUMNS)
+    return profile.drop_all_null_columns(master(spark, data_dir, wide=True), FULL_DATA_COLUMNS)
 
 
 def fiscal_year_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

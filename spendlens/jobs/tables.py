@@ -31,7 +31,7 @@ def clean_contract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     file, replacing both on a rerun; returns the written table.
     """
     raw = read_harmonized(spark, data_dir)
-    clean = clean_contracts(raw, read_folders(spark, data_dir), scope="file")
+    clean = clean_contracts(raw, read_folders(spark, data_dir), scope="file", wide=True)
     return tables.write_clean_table(spark, raw, clean, _root(spark, data_dir))
 
 
@@ -47,7 +47,7 @@ def year_rows(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     for name in names:
         cond = cond | F.col(SOURCE_FILE).startswith(f"{name}/")
     raw = read_harmonized(spark, data_dir).where(cond)
-    rows = clean_contracts(raw, folders, scope="file")
+    rows = clean_contracts(raw, folders, scope="file", wide=True)
     return rows.where(F.col(SOURCE_YEAR) == year)
 
 
@@ -59,7 +59,7 @@ def consolidate_fiscal_year(spark: SparkSession, data_dir: str, year: int = 2024
 
 def built_master(spark: SparkSession, data_dir: str) -> str:
     """Build the master from the extracts and publish it; returns its folder."""
-    clean = clean_from_extracts(spark, data_dir)
+    clean = clean_from_extracts(spark, data_dir, wide=True)
     return tables.build_master(spark, read_harmonized(spark, data_dir), clean, _root(spark, data_dir))
 
 
@@ -76,19 +76,19 @@ def build_master_lean(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lean master as a CSV folder with a header; returns the rows read back."""
     path = table_location(spark, "exports/lean_master_csv", data_dir)
-    return tables.export_csv(spark, lean(master(spark, data_dir)), path)
+    return tables.export_csv(spark, lean(master(spark, data_dir, wide=True)), path)
 
 
 def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lean master as CSV, then read the folder back with inferred column types."""
     path = table_location(spark, "exports/lean_master_csv_inferred", data_dir)
-    write_csv(lean(master(spark, data_dir)), path)
+    write_csv(lean(master(spark, data_dir, wide=True)), path)
     return read_csv_inferred(spark, path)
 
 
 def sample_extract(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Reproducible ``n``-row sample of the master by key hash, written as one CSV file."""
-    sample = hash_sample(master(spark, data_dir), KEY, RECORD_ID, n, seed)
+    sample = hash_sample(master(spark, data_dir, wide=True), KEY, RECORD_ID, n, seed)
     path = table_location(spark, f"exports/sample_{seed}_{n}", data_dir)
     write_csv(sample, path, single_file=True)
     return read_csv(spark, path, CLEAN_SCHEMA)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .marks import split_repeated
+
 _RN = "__rn"
 
 
@@ -25,6 +27,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+def keep_first_of_wide(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """:func:`keep_first` for wide rows: only those whose keys may be repeated are shuffled and sorted.
+
+    Reads ``df`` three times, once for the keys alone; a query of few columns is better off with one shuffle.
+    """
+    repeated, single = split_repeated(df, keys)
+    return single.union(keep_first(repeated, keys, order_by))
+
+
 def dropped_by_keep_first(
     df: DataFrame,
     keys: Sequence[str],

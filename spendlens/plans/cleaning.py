@@ -2,7 +2,8 @@
 
 The whole cleaning is one lazy plan: projection onto the kept columns, trimming and
 not-available nulling, typed parsing, the folder-year lookup (a broadcast join behind a row
-check) and keep-first deduplication. Only the deduplication shuffles.
+check) and keep-first deduplication. Only the deduplication shuffles, and where whole rows are wanted
+(``wide``) only the rows whose key may be repeated.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trim_and_nullify
 from ..operators.clean import coerce_columns
-from ..operators.dedup import keep_first
+from ..operators.dedup import keep_first, keep_first_of_wide
+from ..operators.marks import split_repeated
 from ..schema import FULL_COLUMNS, KEPT_COLUMNS, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..sources.extracts import read_folders, read_harmonized
 
@@ -71,26 +73,26 @@ def dedup_scope(rows: DataFrame, scope: str = "file") -> DataFrame:
 
 
 def clean_contracts(
-    harmonized: DataFrame, folders: DataFrame, scope: str = "file", extra: Sequence[str] = ()
+    harmonized: DataFrame, folders: DataFrame, scope: str = "file", extra: Sequence[str] = (), wide: bool = False
 ) -> DataFrame:
     """Typed, tagged and deduplicated transaction rows: the clean table.
 
-    Only the key is cleaned before the deduplication shuffle; every other value is trimmed and
-    parsed after it, on the surviving rows only. The shuffle is needed anyway, so the costly
-    parsing moves to the reduce side, where it runs with the shuffle's parallelism however few
-    splits the input has, and skips the rows that are dropped. The result equals cleaning
-    first: deduplication depends only on the file, year, cleaned key and record_id.
+    Only the key is cleaned before the deduplication; every other value is trimmed and parsed after
+    it, on the surviving rows only. The result equals cleaning first: deduplication depends only on
+    the file, year, cleaned key and record_id. Set ``wide`` where all columns are used: the rows, other
+    than those whose key may be repeated, are then not shuffled.
     """
-    return clean_tagged(tag_source_year(harmonized, folders), scope, extra)
+    return clean_tagged(tag_source_year(harmonized, folders), scope, extra, wide)
 
 
-def clean_tagged(rows: DataFrame, scope: str = "file", extra: Sequence[str] = ()) -> DataFrame:
+def clean_tagged(rows: DataFrame, scope: str = "file", extra: Sequence[str] = (), wide: bool = False) -> DataFrame:
     """:func:`clean_contracts` for raw rows that already carry their source fiscal year.
 
     ``extra`` text columns of the input are trimmed, nulled and returned as well.
     """
     keyed = rows.withColumn("__key", trim_and_nullify(KEY))
-    survivors = keep_first(keyed, _scope_keys(scope, "__key"), [RECORD_ID]).drop("__key")
+    keep = keep_first_of_wide if wide else keep_first
+    survivors = keep(keyed, _scope_keys(scope, "__key"), [RECORD_ID]).drop("__key")
     return coerce_columns(survivors, [*KEPT_COLUMNS, *extra]).select(*FULL_COLUMNS, *extra)
 
 
@@ -123,8 +125,8 @@ def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_siz
     """Clean rows deduplicated only within consecutive blocks of ``chunk_size`` raw rows per file.
 
     A row's block is floor(position / chunk_size), its position counting every raw row of its
-    file by record_id. Only the places where blocks start are joined to the rows, so these are shuffled once,
-    to keep the first row per (file, block, key). Files of at most ``chunk_size`` rows give the per-file result.
+    file by record_id. Only the places where blocks start are joined to the rows, and only rows whose (file,
+    block, key) may be repeated are shuffled. Files of at most ``chunk_size`` rows give the per-file result.
     """
     starts = chunk_starts(harmonized, chunk_size).checkpoint()
     if starts.count() <= BROADCAST_STARTS:
@@ -134,7 +136,7 @@ def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_siz
     chunked = harmonized.join(starts, same, "left").withColumn("__chunk", F.coalesce(F.col("__first") + begun, F.lit(0)))
     keyed = tag_source_year(chunked.drop("__file", "__span", "__first", "__starts"), folders)
     keyed = keyed.withColumn("__key", trim_and_nullify(KEY))
-    survivors = keep_first(keyed, [SOURCE_FILE, "__chunk", "__key"], [RECORD_ID])
+    survivors = keep_first_of_wide(keyed, [SOURCE_FILE, "__chunk", "__key"], [RECORD_ID])
     return coerce_columns(survivors, KEPT_COLUMNS).select(*FULL_COLUMNS)
 
 
@@ -169,7 +171,7 @@ def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
 
 
 def clean_from_extracts(
-    spark: SparkSession, data_dir: str, scope: str = "file", extra: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, scope: str = "file", extra: Sequence[str] = (), wide: bool = False
 ) -> DataFrame:
     """The clean table of ``data_dir``'s extracts: the rows of the full master."""
-    return clean_contracts(read_harmonized(spark, data_dir, extra), read_folders(spark, data_dir), scope, extra)
+    return clean_contracts(read_harmonized(spark, data_dir, extra), read_folders(spark, data_dir), scope, extra, wide)

@@ -21,19 +21,19 @@ from .versions import current_version
 MASTER_SETTING = "spendlens.master"
 
 
-def master(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
+def master(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), wide: bool = False) -> DataFrame:
     """Rows of the full master: every file cleaned, first row per key kept within each file.
 
     A lazy plan over the raw extracts; queries that only need a few columns read only those. ``extra``
     names further columns of the extracts, which come back as cleaned text; a published master lacks them, so
-    they are always taken from the extracts.
+    they are always taken from the extracts. Set ``wide`` to use all columns, so that few rows are shuffled.
     """
     source = spark.conf.get(MASTER_SETTING, "extracts")
     if source not in ("extracts", "published"):
         raise ValueError(f"{MASTER_SETTING} must be extracts or published, got {source!r}")
     if source == "published" and not extra:
         return read_full(spark, f"{published_master(spark, data_dir)}/full")
-    return clean_from_extracts(spark, data_dir, scope="file", extra=extra)
+    return clean_from_extracts(spark, data_dir, scope="file", extra=extra, wide=wide)
 
 
 def published_master(spark: SparkSession, data_dir: str) -> str:

@@ -28,7 +28,7 @@ BATCH_COLUMN = "ingest_batch"
 
 def _write_batch(folders: DataFrame, master_dir: str, progress_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_contracts(harmonize_extracts(batch), folders, scope="file")
+        rows = clean_contracts(harmonize_extracts(batch), folders, scope="file", wide=True)
         (
             rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
