@@ -66,8 +66,10 @@ def keep_first_full_row(df: DataFrame, ignore: Sequence[str], order_col: str) ->
     """One row per group of rows equal in every column but ``ignore`` (null equal to null).
 
     Returns the surviving rows' ``ignore`` columns (the first by ``order_col``, which must be unique and
-    not null); the data columns can be joined back by it. Repeated rows collapse before the shuffle, in a
-    hash aggregation: it holds one number per row, and the other columns are fetched afterwards.
+    not null); the data columns can be joined back by it. Only rows whose hash occurs again are compared in
+    full. These collapse before the shuffle, in a hash aggregation that holds one number per row.
     """
-    first = df.groupBy(*[c for c in df.columns if c not in ignore]).agg(F.min(order_col).alias(order_col))
-    return df.select(*ignore).join(first.select(order_col), order_col, "left_semi").select(*ignore)
+    data = [c for c in df.columns if c not in ignore]
+    repeated, single = split_repeated(df, data)
+    first = repeated.groupBy(*data).agg(F.min(order_col).alias(order_col)).select(order_col)
+    return single.select(*ignore).union(repeated.select(*ignore).join(first, order_col, "left_semi").select(*ignore))
