@@ -143,13 +143,14 @@ def clean_contracts_chunked(harmonized: DataFrame, folders: DataFrame, chunk_siz
 def dropped_duplicates(harmonized: DataFrame) -> DataFrame:
     """Rows per-file deduplication drops, with the kept row's record_id and a same-payload flag.
 
-    Groups are found on narrow columns first: (file, cleaned key) -> rows and smallest
-    record_id, combined map-side, keeping only groups with repeats. Only rows of those groups
+    Rows whose (file, cleaned key) surely occurs once are left out first, without a shuffle. Groups are then
+    found on narrow columns: (file, cleaned key) -> rows and smallest record_id, combined
+    map-side, keeping only groups with repeats. Only rows of those groups
     are then cleaned and compared with their group's kept row (all 38 kept columns, null equal
     to null), so the expensive work scales with the duplicates, not with the table. They are
     checkpointed, as dropped and kept rows both come from them.
     """
-    keyed = harmonized.withColumn("__key", trim_and_nullify(KEY))
+    keyed, _ = split_repeated(harmonized.withColumn("__key", trim_and_nullify(KEY)), [SOURCE_FILE, "__key"])
     groups = (
         keyed.groupBy(F.col(SOURCE_FILE).alias("__gfile"), F.col("__key").alias("__gkey"))
         .agg(F.count(F.lit(1)).alias("__n"), F.min(RECORD_ID).alias("kept_record_id"))
