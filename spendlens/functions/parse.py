@@ -18,13 +18,14 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 # Digits before and after the point of such a number, and its exponent.
 DIGITS_PATTERN = r"^[+-]?([0-9]+)\.?([0-9]*)"
 EXPONENT_PATTERN = r"[eE]([+-]?[0-9]+)$"
-# Calendar date as yyyy-MM-dd, optionally followed by one space and HH:mm:ss.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# The usual spelling of a whole number, which needs no look at fraction and exponent.
+SHORT_INTEGER_PATTERN = r"^[0-9]{1,9}(\.0*)?$"
+# Calendar date as yyyy-MM-dd, optionally followed by one space and a valid HH:mm:ss.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 # Calendar date as M/d/yyyy with one- or two-digit month and day.
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # Instant as yyyy-MM-dd HH:mm:ss, up to six fraction digits, optional +hh or +hh:mm offset.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}(:[0-9]{2})?)?$"
-FRACTION_PATTERN = r"^(\.[0-9]{1,6})"
 
 
 def money_sql(c: str) -> str:
@@ -38,45 +39,30 @@ def integer_sql(c: str) -> str:
     shift = f"coalesce(try_cast({exponent} AS INT), IF({exponent} LIKE '-%', -1000000000, 0))"
     after_point = f"right({digits}, greatest(length({fraction}) - {shift}, 0))"
     return (
-        f"CASE WHEN {c} RLIKE {sql_string(NUMBER_PATTERN)} AND {after_point} RLIKE '^0*$' "
+        f"CASE WHEN {c} RLIKE {sql_string(SHORT_INTEGER_PATTERN)} THEN try_cast(substring_index({c}, '.', 1) AS INT) "
+        f"WHEN {c} RLIKE {sql_string(NUMBER_PATTERN)} AND {after_point} RLIKE '^0*$' "
         f"THEN try_cast(try_cast({c} AS DECIMAL(38,18)) AS INT) END"
     )
 
 
-def _part(c: str, start: int, length: int, to: str = "INT") -> str:
-    return f"try_cast(substring({c}, {start}, {length}) AS {to})"
-
-
 def date_sql(c: str) -> str:
-    has_time = f"length({c}) = 19"
-    iso = (
-        f"CAST(try_make_timestamp_ntz({_part(c, 1, 4)}, {_part(c, 6, 2)}, {_part(c, 9, 2)}, "
-        f"CASE WHEN {has_time} THEN {_part(c, 12, 2)} ELSE 0 END, "
-        f"CASE WHEN {has_time} THEN {_part(c, 15, 2)} ELSE 0 END, "
-        f"CASE WHEN {has_time} THEN {_part(c, 18, 2, 'DECIMAL(8,6)')} ELSE 0 END) AS DATE)"
-    )
     us = (
         f"CAST(try_make_timestamp_ntz(try_cast(split_part({c}, '/', 3) AS INT), "
         f"try_cast(split_part({c}, '/', 1) AS INT), try_cast(split_part({c}, '/', 2) AS INT), 0, 0, 0) AS DATE)"
     )
-    iso_ok = f"{c} RLIKE {sql_string(ISO_DATE_PATTERN)} AND (NOT {has_time} OR substring({c}, 18, 2) < '60')"
-    return f"CASE WHEN {iso_ok} THEN {iso} WHEN {c} RLIKE {sql_string(US_DATE_PATTERN)} THEN {us} END"
+    return (
+        f"CASE WHEN {c} RLIKE {sql_string(ISO_DATE_PATTERN)} THEN try_cast(substring({c}, 1, 10) AS DATE) "
+        f"WHEN {c} RLIKE {sql_string(US_DATE_PATTERN)} THEN {us} END"
+    )
 
 
 def timestamp_sql(c: str) -> str:
     tail = f"substring({c}, 20, 20)"
-    fraction = f"regexp_extract({tail}, {sql_string(FRACTION_PATTERN)}, 1)"
-    offset = f"substring({tail}, length({fraction}) + 1, 10)"
-    zone = (
-        f"CASE WHEN {offset} <> '' THEN concat(substring({offset}, 1, 3), ':', "
-        f"CASE WHEN length({offset}) = 6 THEN substring({offset}, 5, 2) ELSE '00' END) ELSE 'UTC' END"
-    )
-    seconds = f"try_cast(concat(substring({c}, 18, 2), {fraction}) AS DECIMAL(8,6))"
-    ts = (
-        f"try_make_timestamp({_part(c, 1, 4)}, {_part(c, 6, 2)}, {_part(c, 9, 2)}, "
-        f"{_part(c, 12, 2)}, {_part(c, 15, 2)}, {seconds}, {zone})"
+    zoned = f"IF(contains({tail}, '+') OR contains({tail}, '-'), {c}, concat({c}, 'Z'))"
+    return (
+        f"CASE WHEN {c} RLIKE {sql_string(TIMESTAMP_PATTERN)} AND substring({c}, 18, 2) < '60' "
+        f"THEN try_cast({zoned} AS TIMESTAMP) END"
     )
-    return f"CASE WHEN {c} RLIKE {sql_string(TIMESTAMP_PATTERN)} AND substring({c}, 18, 2) < '60' THEN {ts} END"
 
 
 def parse_money(name: str) -> Column:

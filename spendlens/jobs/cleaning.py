@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import NA_TOKENS, trim_and_nullify
 from ..operators.clean import nullify_na_tokens as _nullify_na
 from ..operators.clean import nullify_sentinels as _nullify_sentinels
-from ..operators.clean import parse_kept_value, string_columns, trim_columns
+from ..operators.clean import coerce_columns, parse_clean_text, string_columns, trim_columns
 from ..operators.dedup import keep_first_full_row
 from ..plans.cleaning import clean_contracts, clean_contracts_chunked, dropped_duplicates
 from ..plans.tables import write_report
@@ -56,14 +55,14 @@ def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money columns as decimal cents and count columns as integers; unparseable values null."""
     raw = read_raw_table(spark, data_dir, STANDARD_EXTRACT)
     cols = MONEY_COLUMNS + INTEGER_COLUMNS
-    return raw.select(RECORD_ID, *[parse_kept_value(c).alias(c) for c in cols])
+    return coerce_columns(raw.select(RECORD_ID, *cols), cols)
 
 
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business dates and the last-modified instant parsed strictly; invalid values null."""
     raw = read_raw_table(spark, data_dir, STANDARD_EXTRACT)
     cols = DATE_COLUMNS + TIMESTAMP_COLUMNS
-    return raw.select(RECORD_ID, *[parse_kept_value(c).alias(c) for c in cols])
+    return coerce_columns(raw.select(RECORD_ID, *cols), cols)
 
 
 def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +72,11 @@ def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Only rejected cells are exploded (an array of per-column structs filtered to non-null), so
     the aggregation sees one row per rejected cell, never one per cell.
     """
-    raw = read_harmonized(spark, data_dir)
+    raw = _nullify_na(read_harmonized(spark, data_dir).select(RECORD_ID, *PARSED_COLUMNS), PARSED_COLUMNS)
     cells = []
     for c in PARSED_COLUMNS:
-        kept = trim_and_nullify(c, NA_TOKENS)
-        rejected = kept.isNotNull() & parse_kept_value(c).isNull()
-        cells.append(F.when(rejected, F.struct(F.lit(c).alias("column_name"), kept.alias("raw_value"))))
+        rejected = F.col(c).isNotNull() & parse_clean_text(c).isNull()
+        cells.append(F.when(rejected, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))))
     exploded = raw.select(
         RECORD_ID, F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("__cell")
     )
@@ -90,7 +88,7 @@ def rejected_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_global_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """First row (smallest record_id) of each transaction key across all files and years."""
-    return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), "global")
+    return clean_contracts(read_harmonized(spark, data_dir), read_folders(spark, data_dir), "global", wide=True)
 
 
 def dedup_by_chunk(spark: SparkSession, data_dir: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:

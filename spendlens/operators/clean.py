@@ -12,10 +12,7 @@ from ..functions.text import (
     NA_TOKENS,
     TEXT_SENTINELS,
     null_if_token,
-    null_if_token_sql,
     quote_name,
-    trim_and_nullify,
-    trim_sql,
     trim_unicode,
 )
 from ..schema import DATE_COLUMNS, INTEGER_COLUMNS, MONEY_COLUMNS, TIMESTAMP_COLUMNS
@@ -34,13 +31,13 @@ def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def nullify_sentinels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Trim, then null the placeholder spellings '', 'nan' and 'None' (case-sensitive)."""
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: trim_and_nullify(c, TEXT_SENTINELS) for c in present})
+    return trim_columns(df, present).withColumns({c: null_if_token(c, TEXT_SENTINELS) for c in present})
 
 
 def nullify_na_tokens(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Trim, then null the nineteen not-available spellings (case-sensitive)."""
     present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: trim_and_nullify(c, NA_TOKENS) for c in present})
+    return trim_columns(df, present).withColumns({c: null_if_token(c, NA_TOKENS) for c in present})
 
 
 def parse_clean_text(name: str, column: str | None = None) -> Column:
@@ -57,20 +54,6 @@ def parse_clean_text(name: str, column: str | None = None) -> Column:
     return F.col(column or name)
 
 
-def parse_kept_value(name: str, column: str | None = None) -> Column:
-    """Cleaned value of kept column ``name`` from raw text in ``column``: trimmed, NA-nulled, typed."""
-    v = null_if_token_sql(trim_sql(quote_name(column or name)), NA_TOKENS)
-    if name in MONEY_COLUMNS:
-        return F.expr(money_sql(f"({v})"))
-    if name in INTEGER_COLUMNS:
-        return F.expr(integer_sql(f"({v})"))
-    if name in DATE_COLUMNS:
-        return F.expr(date_sql(f"({v})"))
-    if name in TIMESTAMP_COLUMNS:
-        return F.expr(timestamp_sql(f"({v})"))
-    return F.expr(v)
-
-
 def coerce_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each listed raw text column by its cleaned, typed value, in three projections.
 

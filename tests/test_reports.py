@@ -8,11 +8,21 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.jobs import kpis, quality, spending, tables
+from spendlens.jobs import cleaning, kpis, quality, spending, tables
 from spendlens.operators.validate import validate_groups
 from spendlens.plans.master import master
 from spendlens.plans.tables import read_full
-from spendlens.schema import AGENCY, AMOUNT, AWARD_KEY, KEPT_COLUMNS, SOURCE_FILE, SOURCE_YEAR, STATED_YEAR
+from spendlens.schema import (
+    AGENCY,
+    AMOUNT,
+    AWARD_KEY,
+    INTEGER_COLUMNS,
+    KEPT_COLUMNS,
+    MONEY_COLUMNS,
+    SOURCE_FILE,
+    SOURCE_YEAR,
+    STATED_YEAR,
+)
 from spendlens.session import table_location
 
 
@@ -129,3 +139,12 @@ def test_awards_ranked_by_modifications(spark, sf001):
     ranked = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
     got = spending.award_modification_growth(spark, sf001).orderBy("rank").collect()
     assert [(r["rank"], r[AWARD_KEY], r["modification_obligation"]) for r in got] == [(i, *kv) for i, kv in enumerate(ranked, 1)]
+
+
+def test_each_value_is_trimmed_once(spark, tmp_path):
+    columns = [*MONEY_COLUMNS, *INTEGER_COLUMNS]
+    rows = spark.createDataFrame([(1, *[" 2.0 "] * len(columns))], ["record_id", *columns])
+    rows.write.parquet(f"{tmp_path}/txn_extract.parquet")
+    amounts = cleaning.coerce_amounts(spark, str(tmp_path))
+    assert [float(v) for v in amounts.first()] == [1.0] + [2.0] * len(columns)
+    assert amounts._jdf.queryExecution().optimizedPlan().toString().lower().count("trim(") == len(columns)
