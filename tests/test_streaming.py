@@ -5,9 +5,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendlens.plans.cleaning import clean_contracts
-from spendlens.schema import FULL_COLUMNS
+from spendlens.plans.ledger import apply_delivery
+from spendlens.schema import AMOUNT, FULL_COLUMNS, KEY, raw_schema
 from spendlens.sources.csv_io import write_csv
 from spendlens.sources.extracts import read_folders, read_raw_extract
+from spendlens.streaming import live
 from spendlens.streaming.ingest import read_ingested, start_ingest
 
 
@@ -28,3 +30,21 @@ def test_csv_stream_rejects_reordered_header(spark, sf001, tmp_path):
     query = start_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "state"), read_folders(spark, sf001), file_format="csv")
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
+
+
+def test_live_ledger_takes_in_rows_that_are_cleaned_once(spark, tmp_path, monkeypatch):
+    # Raw rows and folder made up for the test.
+    made_up = {"record_id": 1, "source_file": "FY/a.csv", KEY: " k ", "federal_action_obligation": "1.50"}
+    raw = spark.createDataFrame([tuple(made_up.get(c) for c in raw_schema().names)], raw_schema())
+    raw.write.parquet(str(tmp_path / "landing"))
+    folders = spark.createDataFrame([("FY", 2024)], "folder_name string, fiscal_year int")
+    read_from = []
+
+    def apply(spark, before, delivered, root):
+        read_from.extend(delivered.inputFiles())
+        return apply_delivery(spark, before, delivered, root)
+
+    monkeypatch.setattr(live, "apply_delivery", apply)
+    live.take_in_extracts(spark, str(tmp_path / "landing"), str(tmp_path / "state"), folders).awaitTermination()
+    assert read_from and all("/state/cleaned/" in path for path in read_from)
+    assert [(r[KEY], str(r[AMOUNT])) for r in live.read_live_master(spark, str(tmp_path / "state")).collect()] == [("k", "1.50")]
