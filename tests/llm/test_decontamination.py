@@ -84,3 +84,13 @@ def test_shuffles_only_texts_that_may_hold_an_item(spark, monkeypatch):
     assert {(r.doc_id, r.similarity) for r in found.collect()} == wanted
     monkeypatch.setattr(decontamination, "BROADCAST_IDS", 3)
     assert {(r.doc_id, r.similarity) for r in benchmark_passages(docs, items).collect()} == wanted
+
+
+def test_compares_windows_without_sorting_their_words(spark):
+    held = "one two three four five six seven"
+    docs = spark.createDataFrame([(i, f"word {i} {held} and more", "", 0) for i in range(20)], DOCS)
+    found = benchmark_passages(docs, spark.createDataFrame([(1, held, 0)], ITEMS))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate(" in line or "Sort [" in line or "Exchange hash" in line]
+    assert grouped and not any("window#" in line for line in grouped)
+    assert {(r.doc_id, r.first_word, r.similarity) for r in found.collect()} == {(i, 2, 1.0) for i in range(20)}
