@@ -53,7 +53,8 @@ def current_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     version = ledger.open_ledger(spark, root, master(spark, data_dir, wide=True))
     delivered = clean_delivered_csv(spark, data_dir)
     for (year,) in delivered.select(SOURCE_YEAR).distinct().orderBy(SOURCE_YEAR).collect():
-        version = ledger.apply_delivery(spark, version, delivered.where(delivered[SOURCE_YEAR].eqNullSafe(year)), root)
+        new = delivered.where(delivered[SOURCE_YEAR].eqNullSafe(year))
+        version = ledger.apply_delivery(spark, version, new, root, whole=False)
     return with_subtotals(ledger.read_totals(spark, version))
 
 

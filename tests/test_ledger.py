@@ -64,6 +64,21 @@ def test_latest_version_stays_and_a_repeated_delivery_changes_nothing(spark, roo
     assert found == {"X": (21, 1, 1), "Y": (12, 0, 1), "Z": (14, 1, 0), None: (8, 0, 1)}
 
 
+def test_deliveries_can_be_stored_as_changes(spark, root):
+    version = ledger.open_ledger(spark, root, _rows(spark, EXTRACTS))
+    masters = {ledger._parts(spark, version)[0]}
+    for part in (DELIVERED[:3], DELIVERED[3:], DELIVERED, [(9, "y", "new", 20, "Z", NEW)]):
+        version = ledger.apply_delivery(spark, version, _delivery(spark, part), root, whole=False)
+        masters.add(ledger._parts(spark, version)[0])
+        totals = agency_year_totals(ledger.read_master(spark, version)).collect()
+        assert sorted(map(repr, ledger.read_totals(spark, version).collect())) == sorted(map(repr, totals))
+    assert len(masters) == 1
+    wanted = UPDATED[:-1] + [("new", 0, 9, "y", 20)]
+    assert _held(spark, version) == wanted
+    whole = ledger.apply_delivery(spark, version, _delivery(spark, []), root)
+    assert _held(spark, whole) == wanted == _held(spark, version)
+
+
 def test_empty_delivery_and_empty_master(spark, root):
     empty = ledger.open_ledger(spark, f"{root}/a", _rows(spark, []))
     assert _held(spark, ledger.apply_delivery(spark, empty, _delivery(spark, []), f"{root}/b")) == []
