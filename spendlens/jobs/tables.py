@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.sample import first_rows, hash_sample
 from ..plans import tables
 from ..plans.cleaning import clean_contracts, clean_from_extracts, folder_of
-from ..plans.master import lean, master
+from ..plans.master import lean, master, master_rows_at
 from ..schema import CLEAN_SCHEMA, KEY, RECORD_ID, SOURCE_FILE, SOURCE_YEAR
 from ..session import table_location
 from ..sources.csv_io import read_csv, read_csv_inferred, write_csv
@@ -87,8 +87,12 @@ def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_extract(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
-    """Reproducible ``n``-row sample of the master by key hash, written as one CSV file."""
-    sample = hash_sample(master(spark, data_dir, wide=True), KEY, RECORD_ID, n, seed)
+    """Reproducible ``n``-row sample of the master by key hash, written as one CSV file.
+
+    The rows are drawn by their keys alone; only those drawn are then cleaned as a whole.
+    """
+    drawn = hash_sample(master(spark, data_dir).select(SOURCE_FILE, RECORD_ID, KEY), KEY, RECORD_ID, n, seed).checkpoint()
+    sample = hash_sample(master_rows_at(spark, data_dir, drawn), KEY, RECORD_ID, n, seed)
     path = table_location(spark, f"exports/sample_{seed}_{n}", data_dir)
     write_csv(sample, path, single_file=True)
     return read_csv(spark, path, CLEAN_SCHEMA)

@@ -176,3 +176,18 @@ def clean_from_extracts(
 ) -> DataFrame:
     """The clean table of ``data_dir``'s extracts: the rows of the full master."""
     return clean_contracts(read_harmonized(spark, data_dir, extra), read_folders(spark, data_dir), scope, extra, wide)
+
+
+def rows_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows that equal one of a few ``places`` in all columns of ``places``, null equal to null."""
+    few = F.broadcast(places.toDF(*[f"__at_{c}" for c in places.columns]))
+    return rows.join(few, [F.col(c).eqNullSafe(F.col(f"__at_{c}")) for c in places.columns], "left_semi")
+
+
+def clean_rows_at(spark: SparkSession, data_dir: str, places: DataFrame) -> DataFrame:
+    """The full master's rows at a few ``places`` (source_file, record_id, cleaned key); no others are cleaned.
+
+    The places must be those of master rows, which are the first of their key in their file.
+    """
+    raw = rows_at(read_harmonized(spark, data_dir), places.select(SOURCE_FILE, RECORD_ID))
+    return rows_at(clean_contracts(raw, read_folders(spark, data_dir)), places)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import LEAN_TABLE_COLUMNS
 from ..session import table_location
-from .cleaning import clean_from_extracts
+from .cleaning import clean_from_extracts, clean_rows_at, rows_at
 from .tables import read_full
 from .versions import current_version
 
@@ -36,6 +36,13 @@ def master(spark: SparkSession, data_dir: str, extra: Sequence[str] = (), wide:
     return clean_from_extracts(spark, data_dir, scope="file", extra=extra, wide=wide)
 
 
+def master_rows_at(spark: SparkSession, data_dir: str, places: DataFrame) -> DataFrame:
+    """Whole rows of :func:`master` at a few ``places``, which are rows of it cut to source_file, record_id and key."""
+    if spark.conf.get(MASTER_SETTING, "extracts") == "published":
+        return rows_at(master(spark, data_dir), places)
+    return clean_rows_at(spark, data_dir, places)
+
+
 def published_master(spark: SparkSession, data_dir: str) -> str:
     """Folder of the current published master of ``data_dir``'s extracts; ValueError if there is none."""
     version = current_version(spark, table_location(spark, "tables", data_dir))

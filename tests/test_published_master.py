@@ -7,7 +7,9 @@ import pytest
 
 from oracle import normalized
 from spendlens.jobs import cleaning, kpis, quality, spending, tables
+from spendlens.operators.sample import hash_sample
 from spendlens.plans.master import MASTER_SETTING, master
+from spendlens.schema import KEY, RECORD_ID, SOURCE_FILE
 from spendlens.session import table_location
 
 REPORTS = [
@@ -63,3 +65,14 @@ def test_quarantine_tables(spark, odd, job, table):
     path = table_location(spark, f"quarantine/{table}", odd)
     assert os.path.basename(path) == table
     assert normalized(found.collect()) == normalized(spark.read.parquet(path).collect()) != []
+
+
+def test_only_drawn_rows_are_cleaned_as_a_whole(spark, odd, published, monkeypatch):
+    expected = normalized(hash_sample(master(spark, odd), KEY, RECORD_ID, 40).collect())
+    drawn_from = []
+    monkeypatch.setattr(tables, "hash_sample", lambda df, *how: drawn_from.append(df) or hash_sample(df, *how))
+    assert normalized(tables.sample_extract(spark, odd, 40).collect()) == expected
+    assert drawn_from[0].columns == [SOURCE_FILE, RECORD_ID, KEY] and drawn_from[1].count() == 40
+    tables.built_master(spark, odd)
+    published()
+    assert normalized(tables.sample_extract(spark, odd, 40).collect()) == expected
