@@ -13,6 +13,8 @@ the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,29 @@ from ..schema import CLEAN_SCHEMA, FULL_COLUMNS, LEAN_SCHEMA, LEAN_TABLE_COLUMNS
 from ..sources.csv_io import read_csv, write_csv
 from .versions import publish
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+#: Partitions that a task writes side by side; it sorts its remaining rows if there are more.
+MOST_OPEN = 16
+
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Parquet table partitioned by source fiscal year; ``dynamic`` replaces only the years written."""
-    writer = df.write.mode(mode).partitionBy(SOURCE_YEAR)
+def write_partitioned(
+    df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False, by: Sequence[str] = (SOURCE_YEAR,)
+) -> None:
+    """Parquet table partitioned by source fiscal year; ``dynamic`` replaces only the partitions written.
+
+    Each task keeps a file open for every year. By default it would sort its rows by year to write one file
+    after another, which holds all of them in memory and spills what does not fit.
+    """
+    writer = df.write.mode(mode).partitionBy(*by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, str(MOST_OPEN))
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(OPEN_FILES, before)
 
 
 def read_full(spark: SparkSession, path: str) -> DataFrame:

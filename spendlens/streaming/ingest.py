@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.cleaning import clean_contracts
+from ..plans.tables import write_partitioned
 from ..schema import FULL_COLUMNS, SOURCE_FILE, SOURCE_YEAR, raw_schema
 from ..sources.csv_io import READ_OPTIONS
 from ..sources.extracts import harmonize_extracts
@@ -29,13 +30,8 @@ BATCH_COLUMN = "ingest_batch"
 def _write_batch(folders: DataFrame, master_dir: str, progress_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = clean_contracts(harmonize_extracts(batch), folders, scope="file", wide=True)
-        (
-            rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN, SOURCE_YEAR)
-            .parquet(master_dir)
-        )
+        rows = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        write_partitioned(rows, master_dir, dynamic=True, by=[BATCH_COLUMN, SOURCE_YEAR])
         progress = batch.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows_read")).select(
             F.lit(batch_id).cast("long").alias(BATCH_COLUMN), SOURCE_FILE, "rows_read",
             F.current_timestamp().alias("processed_at"),

@@ -4,8 +4,14 @@ import contextlib
 import io
 import re
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
+
 from spendlens.jobs import spending, tables
 from spendlens.plans.master import master
+from spendlens.plans.tables import OPEN_FILES, write_partitioned
+from spendlens.schema import SOURCE_YEAR
 
 
 def _plan(df) -> str:
@@ -38,3 +44,16 @@ def test_master_has_one_row_shuffle(spark, sf001):
 def test_year_rows_push_folder_filter(spark, sf001):
     plan = _plan(tables.year_rows(spark, sf001, 2024))
     assert "StringStartsWith(source_file" in plan
+
+
+def test_years_are_written_without_sorting_the_rows(spark, tmp_path, monkeypatch):
+    write, seen = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: seen.append(spark.conf.get(OPEN_FILES)) or write(self, path))
+    before = spark.conf.get(OPEN_FILES)
+    rows = spark.range(300).selectExpr("id", f"cast(2000 + id % 30 as int) {SOURCE_YEAR}")
+    write_partitioned(rows, f"{tmp_path}/table")  # more years than are written side by side
+    assert int(seen[0]) > 4 and spark.conf.get(OPEN_FILES) == before
+    assert sorted(spark.read.parquet(f"{tmp_path}/table").collect()) == sorted(rows.collect())
+    with pytest.raises(AnalysisException):
+        write_partitioned(rows, f"{tmp_path}/table", mode="error")
+    assert spark.conf.get(OPEN_FILES) == before
